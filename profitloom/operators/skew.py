@@ -36,7 +36,12 @@ DIM_SALT = "_dim_salt"
 HOT_FLAG = "_hot"
 
 
-def hot_keys(big: DataFrame, cols: list[str], min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def hot_key_threshold(spark) -> int:
+    """Rows that make a key hot: the session setting ``profitloom.hotKeyRows`` or ``HOT_KEY_ROWS``."""
+    return int(spark.conf.get("profitloom.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
+def hot_keys(big: DataFrame, cols: list[str], min_rows: int | None = None) -> DataFrame:
     """Distinct non-NULL values of ``cols`` holding at least ``min_rows`` rows of ``big``.
 
     Counted once (an aggregate over the key columns only) and returned as a
@@ -44,11 +49,34 @@ def hot_keys(big: DataFrame, cols: list[str], min_rows: int = HOT_KEY_ROWS) -> D
     values, so the collected set has a size bound by construction and every
     later use of it is a broadcast of that literal set, not a re-count.
     """
-    not_null = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    counted = big.select(*cols).where(not_null).groupBy(*cols).count().where(F.col("count") >= min_rows)
-    rows = counted.select(*cols).collect()
-    schema = big.select(*cols).schema
-    return big.sparkSession.createDataFrame(rows, schema)
+    return hot_key_sets(big, [cols], min_rows)[0]
+
+
+def hot_key_sets(big: DataFrame, key_sets: list[list[str]], min_rows: int | None = None) -> list[DataFrame]:
+    """``hot_keys`` for several single- or multi-column keys of ``big`` in one aggregation pass."""
+    spark = big.sparkSession
+    min_rows = min_rows or hot_key_threshold(spark)
+    tagged = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("k"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("v"),
+                 reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]).alias("ok"))
+        for i, cols in enumerate(key_sets)
+    ]))
+    counted = (
+        big.select(tagged.alias("t")).select("t.*").where("ok")
+        .groupBy("k", "v").count().where(F.col("count") >= min_rows)
+    )
+    found = counted.select("k", "v").collect()
+    out = []
+    for i, cols in enumerate(key_sets):
+        schema = big.select(*cols).schema
+        values = [r["v"] for r in found if r["k"] == i]
+        if values:
+            parsed = spark.createDataFrame([(v,) for v in values], "v string").select(
+                F.from_json("v", schema).alias("s")).select("s.*")
+            out.append(spark.createDataFrame(parsed.collect(), schema))
+        else:
+            out.append(spark.createDataFrame([], schema))
+    return out
 
 
 def row_salt(cols: list[str], buckets: int) -> Column:

@@ -19,7 +19,7 @@ from ..functions.keys import client_ref
 from ..operators import lookups
 from ..operators.measures import TOTALS, attach_ledgers, ledger_totals, profit_groups, rounded_totals
 from ..operators.rules import cost_ledger_rows, priced_rows, revenue_ledger_rows
-from ..operators.skew import hot_keys
+from ..operators.skew import hot_key_sets
 from ..sources.tables import TXN, SourceTables
 
 # The output contract, in order.
@@ -74,8 +74,7 @@ def resolve_keys(tables: SourceTables, txns: DataFrame) -> DataFrame:
     )
     # Hot keys are counted on the projected scan, before any lookup, so the
     # counting pass never re-runs a join.
-    hot_wallets = hot_keys(rows, ["walletdetailsid"])
-    hot_clients = hot_keys(rows, ["client_ref"])
+    hot_wallets, hot_clients = hot_key_sets(rows, [["walletdetailsid"], ["client_ref"]])
     rows = lookups.resolve_wallet(rows, tables.wallets, hot=hot_wallets)
     rows = lookups.resolve_profile(rows, tables.profiles)
     # Mobile numbers of hot wallets are hot in the staff lookup too; at most a
