@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.identity import DEFAULT_RUN_TS, ts_literal
@@ -281,18 +281,21 @@ def lookup_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
         dupes(t.scheme_fees, "scheme_fee", F.concat_ws("|", "transactiontype", "transactiondomain")),
         dupes(t.bank_payouts, "bank_payout", F.col("bankpaymentid")),
     ]
-    staff = t.staff.select("employee_mobile", "employee_createdat_local", "employee_deletedat_local",
-                           F.monotonically_increasing_id().alias("rid"))
-    spells = staff.where(F.col("employee_createdat_local").isNotNull() & F.col("employee_deletedat_local").isNotNull())
-    a = spells.select(*[F.col(c).alias(f"a_{c}") for c in spells.columns])
-    b = spells.select(*[F.col(c).alias(f"b_{c}") for c in spells.columns])
-    overlapping = a.join(
-        b,
-        (F.col("a_employee_mobile") == F.col("b_employee_mobile"))
-        & (F.col("a_rid") < F.col("b_rid"))
-        & (F.col("a_employee_createdat_local") <= F.col("b_employee_deletedat_local"))
-        & (F.col("b_employee_createdat_local") <= F.col("a_employee_deletedat_local")),
-    ).select(F.col("a_employee_mobile").alias("m")).distinct()
+    # Overlapping closed spells per mobile number, found by a sweep in start order:
+    # a spell overlaps an earlier one exactly when it starts no later than the
+    # latest end seen so far. No pairs are formed.
+    spells = t.staff.where(
+        F.col("employee_createdat_local").isNotNull() & F.col("employee_deletedat_local").isNotNull()
+    )
+    sweep = Window.partitionBy("employee_mobile").orderBy("employee_createdat_local").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    overlapping = (
+        spells.withColumn("latest_end", F.max("employee_deletedat_local").over(sweep))
+        .where(F.col("employee_createdat_local") <= F.col("latest_end"))
+        .select(F.col("employee_mobile").alias("m"))
+        .distinct()
+    )
     employee = dupes(t.staff, "employee", F.col("employee_mobile")).join(
         overlapping, F.col("key_value") == F.col("m"), "left_semi"
     )
