@@ -260,7 +260,7 @@ def _case_by_rule(rule_col: Column, per_rule: dict[str, dict[str, Column]], name
     return expr
 
 
-def _distinct(df: DataFrame, value_cols: list[str]) -> DataFrame:
+def distinct_rows(df: DataFrame, value_cols: list[str]) -> DataFrame:
     return df.dropDuplicates(ROW_IDENTITY + ["rule_id"] + value_cols)
 
 
@@ -292,14 +292,14 @@ def cost_ledger_rows(tables: SourceTables, run_ts: str | datetime = DEFAULT_RUN_
                      priced: DataFrame | None = None) -> DataFrame:
     """The cost ledger with all row-identity columns: one row per distinct (row, 12 cost columns)."""
     priced = priced if priced is not None else priced_rows(tables, run_ts)
-    return _distinct(cost_rows(priced), COST_COLUMNS)
+    return distinct_rows(cost_rows(priced), COST_COLUMNS)
 
 
 def revenue_ledger_rows(tables: SourceTables, run_ts: str | datetime = DEFAULT_RUN_TS,
                         priced: DataFrame | None = None) -> DataFrame:
     """The revenue ledger with all row-identity columns: one row per distinct (row, 9 revenue columns)."""
     priced = priced if priced is not None else priced_rows(tables, run_ts)
-    return _distinct(revenue_rows(priced), REVENUE_COLUMNS)
+    return distinct_rows(revenue_rows(priced), REVENUE_COLUMNS)
 
 
 def cost_rule_report(tables: SourceTables, rule: str, columns: list[str],
@@ -307,7 +307,7 @@ def cost_rule_report(tables: SourceTables, rule: str, columns: list[str],
     """One cost rule alone: one row per distinct (source row, output values)."""
     priced = priced_rows(tables, run_ts, COST_RULE_TYPES[rule])
     rows = cost_rows(priced, [rule])
-    return _distinct(rows, columns).select("id", "txndetailsid", *columns)
+    return distinct_rows(rows, columns).select("id", "txndetailsid", *columns)
 
 
 def revenue_rule_report(tables: SourceTables, rule: str, columns: list[str],
@@ -315,4 +315,4 @@ def revenue_rule_report(tables: SourceTables, rule: str, columns: list[str],
     """One revenue rule alone: one row per distinct (source row, output values)."""
     priced = priced_rows(tables, run_ts, REVENUE_RULE_TYPES[rule])
     rows = revenue_rows(priced, [rule])
-    return _distinct(rows, columns).select("id", "txndetailsid", *columns)
+    return distinct_rows(rows, columns).select("id", "txndetailsid", *columns)

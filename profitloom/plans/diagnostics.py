@@ -16,7 +16,6 @@ from ..functions.identity import DEFAULT_RUN_TS, ts_literal
 from ..functions.keys import client_ref, json_is_object
 from ..functions.money import MONEY
 from ..operators.filters import (
-    BILLABLE_STATUSES,
     COST_RULE_TYPES,
     SEND_BANK_PAYMENT,
     SEND_SME_DEPOSIT,
@@ -24,7 +23,6 @@ from ..operators.filters import (
     billable,
     is_billable,
 )
-from ..operators.lookups import bank_items
 from ..operators.rules import ROW_IDENTITY, cost_ledger_rows, priced_rows, revenue_ledger_rows
 from ..operators.skew import left_lookup
 from ..sources.fee_text import parse_decimal_text

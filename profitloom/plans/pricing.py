@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..functions.identity import DEFAULT_RUN_TS
 from ..operators import filters, lookups

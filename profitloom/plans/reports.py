@@ -14,9 +14,18 @@ from pyspark.sql import functions as F
 
 from ..functions.identity import DEFAULT_RUN_TS
 from ..functions.money import CENTS, LEDGER
-from ..operators.filters import PENDING_ADVICE
+from ..operators.filters import BILL_PAYMENT, COST_RULE_TYPES, PENDING_ADVICE, TOP_UP
 from ..operators.measures import transaction_measures as measures_of
-from ..operators.rules import cost_ledger_rows, revenue_ledger_rows
+from ..operators.rules import (
+    COST_COLUMNS,
+    REVENUE_COLUMNS,
+    cost_ledger_rows,
+    cost_rows,
+    distinct_rows,
+    priced_rows,
+    revenue_ledger_rows,
+    revenue_rows,
+)
 from ..operators.skew import left_lookup
 from ..sources.tables import SourceTables
 from .fact import build_fact
@@ -251,8 +260,6 @@ def employee_flag(spark: SparkSession, source_dir: str) -> DataFrame:
 def transaction_measures(spark: SparkSession, source_dir: str, run_ts: RunTs = DEFAULT_RUN_TS) -> DataFrame:
     """Every transaction row with both ledgers attached: rounded totals and profit per group."""
     tables = SourceTables(spark, source_dir)
-    from ..operators.rules import priced_rows
-
     priced = priced_rows(tables, run_ts)
     return measures_of(tables.txns, cost_ledger_rows(tables, run_ts, priced),
                        revenue_ledger_rows(tables, run_ts, priced))
@@ -260,12 +267,9 @@ def transaction_measures(spark: SparkSession, source_dir: str, run_ts: RunTs = D
 
 def biller_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profit of bill payments and top-ups alone: biller fee share as cost, service fee as revenue."""
-    from ..operators.filters import BILL_PAYMENT, TOP_UP, COST_RULE_TYPES
-    from ..operators.rules import cost_rows, priced_rows, revenue_rows, _distinct, COST_COLUMNS, REVENUE_COLUMNS
-
     tables = SourceTables(spark, source_dir)
     priced = priced_rows(tables, DEFAULT_RUN_TS, COST_RULE_TYPES["C2"])
-    cost = _distinct(cost_rows(priced, ["C2"]), COST_COLUMNS)
-    revenue = _distinct(revenue_rows(priced, ["R7"]), REVENUE_COLUMNS)
+    cost = distinct_rows(cost_rows(priced, ["C2"]), COST_COLUMNS)
+    revenue = distinct_rows(revenue_rows(priced, ["R7"]), REVENUE_COLUMNS)
     bills = tables.txns.where(F.col("txntype").isin(BILL_PAYMENT, TOP_UP))
     return measures_of(bills, cost, revenue)
