@@ -167,29 +167,18 @@ def profit_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = SourceTables(spark, source_dir)
     f = build_fact(tables)
     joined = left_lookup(f, _calendar(tables), [("date_txn_created_key", "cd_id")], fixed_size=True)
-    # Rows without a calendar date only count in the grand total.
-    dated = joined.where(F.col("cd_id").isNotNull())
-    rolled = dated.rollup("calendar_year", "month_of_year").agg(
+    # One rollup pass over the fact. Rows without a calendar date form NULL-year
+    # groups at the month and year levels, which are dropped: they only count
+    # in the grand total (calendar years are never NULL for a dated row).
+    rolled = joined.rollup("calendar_year", "month_of_year").agg(
         F.countDistinct("txn_key").alias("transactions"),
         _money_sum("total_profit", "profit"),
         F.grouping_id().alias("gid"),
-    ).where(F.col("gid") < 3)
-    grand = joined.agg(F.countDistinct("txn_key").alias("transactions"), _money_sum("total_profit", "profit"))
-    levels = rolled.select(
-        F.when(F.col("gid") == 0, F.lit("month")).otherwise(F.lit("year")).alias("rollup_level"),
-        "calendar_year",
-        "month_of_year",
-        "transactions",
-        "profit",
     )
-    total = grand.select(
-        F.lit("all").alias("rollup_level"),
-        F.lit(None).cast("int").alias("calendar_year"),
-        F.lit(None).cast("int").alias("month_of_year"),
-        "transactions",
-        "profit",
+    level = F.when(F.col("gid") == 0, F.lit("month")).when(F.col("gid") == 1, F.lit("year")).otherwise(F.lit("all"))
+    return rolled.where((F.col("gid") == 3) | F.col("calendar_year").isNotNull()).select(
+        level.alias("rollup_level"), "calendar_year", "month_of_year", "transactions", "profit"
     )
-    return levels.unionByName(total)
 
 
 def running_daily_profit(spark: SparkSession, source_dir: str) -> DataFrame:
