@@ -423,3 +423,28 @@ ORACLE_SQL: dict[str, str] = {
                CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit
         FROM ({FACT_BODY_SQL}) f GROUP BY is_employee""",
 }
+
+_PROFIT_SUMS = """count(*) AS fact_rows, count(DISTINCT txn_key) AS transactions,
+               CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
+               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
+               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit"""
+
+ORACLE_SQL.update({
+    "hourly_activity": f"""
+        SELECT h.hour_of_day::INT AS hour_of_day, count(*) AS fact_rows, count(DISTINCT f.txn_key) AS transactions,
+               sum(f.amount) AS amount_total, CAST(sum(f.total_profit) AS DECIMAL(38,2)) AS profit
+        FROM ({FACT_BODY_SQL}) f LEFT JOIN day_times h ON f.time_txn_created_key = h.time_id
+        GROUP BY h.hour_of_day""",
+    "partner_profile_profit": f"""
+        SELECT p.walletprofileid, p.partnerid, {_PROFIT_SUMS}
+        FROM ({FACT_BODY_SQL}) f LEFT JOIN wallet_profiles p ON f.profile_key = p.id
+        GROUP BY p.walletprofileid, p.partnerid""",
+    "pending_advice_exposure": f"""
+        SELECT date_txn_created_key, count(DISTINCT txn_key) AS transactions,
+               CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
+               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
+               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit
+        FROM ({FACT_BODY_SQL}) f
+        WHERE txn_key IN (SELECT id FROM wallet_txns WHERE transactionstatus = 'TransactionStatus_PENDING_ADVICE')
+        GROUP BY date_txn_created_key""",
+})
