@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "profi
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for targets and lineage cuts: the session's checkpoint directory.
 
-    When the session has none (a local run), a fresh local folder is created
-    and registered as the checkpoint directory.
+    Only a session on one machine may lack it and gets a fresh local folder; on
+    a cluster the executors would not see each other's files, so the job stops.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
-        return current
+        return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
     path = tempfile.mkdtemp(prefix="profitloom-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path
