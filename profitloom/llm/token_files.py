@@ -12,9 +12,11 @@ that any range of ids decodes by itself.
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,36 +25,38 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .frames import steps, text_bytes
 
 #: Width of an id and ids in a word, by selector from 1.
 LAYOUTS = [(1, 60), (2, 30), (3, 20), (4, 15), (5, 12), (6, 10), (7, 8), (8, 7), (10, 6), (12, 5), (15, 4), (20, 3), (30, 2), (60, 1)]
 COUNTS = np.array([0, *(n for _, n in LAYOUTS), 0])
 BLOCK_WORDS = 256
 END_ID = 0
-#: Ids packed at a time, and pieces of text whose ids a task remembers.
-STEP_IDS = 1 << 18
-REMEMBERED = 400_000
+#: Pieces of text whose ids a worker process remembers.
+REMEMBERED = 1_000_000
 
 PIECES = re.compile(r"[ \t\r\n]*[^ \t\r\n]+|[ \t\r\n]+")
-UNUSUAL = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200d\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]|<\\|")
+CONTROLS = "\x0b\x0c\x1c\x1d\x1e\x1f"
+UNUSUAL = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200d\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
 
 
 def pack(ids: np.ndarray, at: np.ndarray) -> list[tuple[bytes, bytes]]:
     """Words and block offsets of each row ``ids[at[i]:at[i+1]]`` of unsigned 64-bit ids."""
     n = len(ids)
-    end = np.repeat(at[1:], np.diff(at))
     here = np.arange(n)
-    select, count = np.zeros(n, np.uint8), np.ones(n, np.int64)
+    left = np.repeat(at[1:], np.diff(at)) - here
+    select = np.where(ids >> np.uint64(60) == 0, np.uint8(len(LAYOUTS)), np.uint8(0))
     top = int(ids.max()).bit_length() if n else 0
-    for s in range(len(LAYOUTS), 0, -1):
+    fit = np.flatnonzero(select)
+    for s in range(len(LAYOUTS) - 1, 0, -1):  # what fits more and narrower ids fits all layouts before
         width, k = LAYOUTS[s - 1]
-        if width >= top:
-            fits = here + k <= end
-        else:
-            wide = np.concatenate([[0], np.cumsum(ids >> np.uint64(width) != 0)])
-            past = np.minimum(here + k, n)
-            fits = (here + k <= end) & (wide[past] == wide[:n])
-        select[fits], count[fits] = s, k
+        fit = fit[left[fit] >= k]
+        if width < top and len(fit):
+            wide = np.zeros(n + 1, np.int32)
+            np.cumsum(ids >= np.uint64(1 << width), out=wide[1:])
+            fit = fit[wide[fit + k] == wide[fit]]
+        select[fit] = s
+    count = np.where(select, COUNTS[select], 1)
     following = (here + count).tolist()
     starts, i = [], 0
     while i < n:
@@ -85,19 +89,30 @@ def unpack(words: bytes, blocks: bytes, start: int = 0, stop: int | None = None)
     high = len(before) if stop is None else max(low + 1, int(np.searchsorted(before >> 1, stop)))
     w = all_words[low * BLOCK_WORDS : high * BLOCK_WORDS + 1]
     w = w if high < len(before) and before[high] & 1 else w[: (high - low) * BLOCK_WORDS]
-    select = (w >> np.uint64(60)).astype(np.int64)
-    raw = np.concatenate([[before[low] & 1 == 1], select[:-1] == 0])  # its own top bits are never 0
+    skip = int(before[low] >> 1)
+    return word_ids(w, bool(before[low] & 1))[start - skip : None if stop is None else stop - skip]
+
+
+def word_ids(words: np.ndarray, escaped: bool = False) -> np.ndarray:
+    """All ids of consecutive words; ``escaped`` says that the first word is one whole id."""
+    select = (words >> np.uint64(60)).astype(np.int64)
+    raw = np.concatenate([[escaped], select[:-1] == 0])  # its own top bits are never 0
     count = np.where(raw, 1, COUNTS[select])
     out = np.zeros(int(count.sum()), np.uint64)
     place = np.cumsum(count) - count
-    out[place[raw]] = w[raw]
+    out[place[raw]] = words[raw]
     for s, (width, k) in enumerate(LAYOUTS, 1):
         here = np.flatnonzero((select == s) & ~raw)
         if len(here):
             shifts = np.arange(0, width * k, width, dtype=np.uint64)
-            out[place[here][:, None] + np.arange(k)] = (w[here][:, None] >> shifts) & np.uint64((1 << width) - 1)
-    skip = int(before[low] >> 1)
-    return out[start - skip : None if stop is None else stop - skip]
+            out[place[here][:, None] + np.arange(k)] = (words[here][:, None] >> shifts) & np.uint64((1 << width) - 1)
+    return out
+
+
+@functools.cache
+def encoder(definition: str) -> Encoder:
+    """One encoder a worker process, so that its tasks share what it remembers."""
+    return Encoder(definition)
 
 
 class Encoder:
@@ -115,21 +130,22 @@ class Encoder:
         self.tokenizer, self.known = Tokenizer.from_str(definition), {}
 
     def whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> np.ndarray:
-        if UNUSUAL.search(text):
-            return np.frombuffer(self.whole([text])[0], np.uint32)
-        parts = PIECES.findall(text)
-        ids = [self.known.get(x) for x in parts]
-        if None in ids:
-            new = list({x for x, y in zip(parts, ids, strict=True) if y is None})
-            found = dict(zip(new, self.whole(new), strict=True))
-            ids = [found[x] if y is None else y for x, y in zip(parts, ids, strict=True)]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.known.update((x, y) for x, y in found.items() if len(x) <= 40)
-        return np.frombuffer(b"".join(ids), np.uint32)
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        parts = [None if self.unusual(x) else PIECES.findall(x) for x in texts]
+        new = list({x for p in parts if p for x in p if x not in self.known})
+        if len(self.known) + len(new) > REMEMBERED:
+            new = list({x for p in parts if p for x in p})
+            self.known.clear()
+        self.known.update(zip(new, self.whole(new), strict=True))
+        get = self.known.__getitem__
+        ids = [self.whole([x])[0] if p is None else b"".join(map(get, p)) for x, p in zip(texts, parts, strict=True)]
+        return [np.frombuffer(x, np.uint32) for x in ids]
+
+    @staticmethod
+    def unusual(text: str) -> bool:
+        return "<|" in text or (any(x in text for x in CONTROLS) if text.isascii() else UNUSUAL.search(text) is not None)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
@@ -142,29 +158,24 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str) -> None:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before = Encoder(definition.value), 0
+        encode, before = encoder(definition.value), 0
         end = np.array([END_ID], np.uint32)
 
-        def batch(doc: list, ids: list[np.ndarray]) -> pa.RecordBatch:
+        def batch(doc: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal before
             size = np.array([len(x) for x in ids])
             at = np.concatenate([[0], np.cumsum(size)])
             words, blocks = zip(*pack(np.concatenate(ids).astype(np.uint64), at), strict=True)
-            out = [pa.array(doc, pa.int64()), pa.array(at[:-1] + before), pa.array(size), pa.array(words, pa.binary()), pa.array(blocks, pa.binary())]
+            out = [doc, pa.array(at[:-1] + before), pa.array(size), pa.array(words, pa.binary()), pa.array(blocks, pa.binary())]
             before += int(at[-1])
             return pa.RecordBatch.from_arrays(out, ["doc_id", "start_in_part", "n_tokens", "words", "blocks"])
 
         for b in batches:
-            doc, ids, total = [], [], 0
-            for d, text in zip(b.column("doc_id").to_pylist(), b.column("text"), strict=True):
-                doc.append(d)
-                ids.append(np.concatenate([encode(text.as_py() or ""), end]))
-                total += len(ids[-1])
-                if total >= STEP_IDS:
-                    yield batch(doc, ids)
-                    doc, ids, total = [], [], 0
-            if doc:
-                yield batch(doc, ids)
+            _, at = text_bytes(b.column("text"))
+            for i, j in steps(at):
+                part = b.slice(i, j - i)
+                ids = [np.concatenate([x, end]) for x in encode(part.column("text").fill_null("").to_pylist())]
+                yield batch(part.column("doc_id"), ids)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows = ordered.mapInArrow(encoded, "doc_id long, start_in_part long, n_tokens long, words binary, blocks binary")
@@ -185,11 +196,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def id_digests(rows: DataFrame) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32: the CRC-32 of the decoded ids as little-endian 32-bit integers."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids = [unpack(w, x).astype("<u4") for w, x in zip(b.column("words").to_pylist(), b.column("blocks").to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("start"), pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return rows.select("doc_id", "start", "words", "blocks").mapInArrow(decoded, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        for batch in batches:
+            for i in range(0, batch.num_rows, 256):
+                b = batch.slice(i, 256)
+                ids = word_ids(np.frombuffer(b"".join(b.column("words").to_pylist()), np.uint64)).astype("<u4")
+                cut = np.split(ids, np.cumsum(b.column("n_tokens").to_numpy())[:-1])
+                yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("start"), pa.array([len(x) for x in cut]), pa.array([zlib.crc32(x) for x in cut], pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return rows.select("doc_id", "start", "n_tokens", "words").mapInArrow(decoded, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_files(docs: DataFrame, tokenizer_file: str, path: str | None = None) -> DataFrame:

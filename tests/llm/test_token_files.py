@@ -36,7 +36,7 @@ def test_ranges_across_blocks():
 def test_remembered_pieces_give_the_tokenizers_ids(text):
     with open(VOCABULARY, encoding="utf-8") as f:
         encode = Encoder(f.read())
-    assert encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encode([text])[0].tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_files_keep_order_and_odd_rows(spark):
