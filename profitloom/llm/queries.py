@@ -5,10 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .frames import table
+from .main_text import extract_main_text
+from .quality import grade_quality
 from .repeated_spans import remove_repeated_spans
+from .shingle_join import near_duplicate_groups
 from .token_files import token_files
+from .toxicity import toxicity_scores
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,3 +24,32 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once strings known from earlier documents are cut out."""
     return remove_repeated_spans(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document, named by its smallest id."""
+    return near_duplicate_groups(table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the ids is held out from the labelled examples."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scores = toxicity_scores(table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence")
+
+
+def quality_ratings(labels: DataFrame) -> DataFrame:
+    """Grades from labels: 0 for poor texts, 1 for good but toxic ones, 2 for good ones."""
+    return labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2).alias("grade"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade and tail probabilities of every document, and whether selection keeps it."""
+    graded = grade_quality(table(spark, folder, "documents").select("doc_id", "text"), quality_ratings(table(spark, folder, "labels")), top=2)
+    return graded.select("doc_id", "quality.*")
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, folder, "pages"))
