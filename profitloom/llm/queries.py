@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .benchmark_leaks import find_leaks
 from .frames import table
+from .license_scan import scan_licenses
 from .main_text import extract_main_text
+from .mixture import mix_sources
 from .quality import grade_quality
 from .repeated_spans import remove_repeated_spans
 from .shingle_join import near_duplicate_groups
@@ -53,3 +56,18 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(table(spark, folder, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains an item of the benchmark, with the item."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark")).drop("text_key")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that documents name."""
+    return scan_licenses(table(spark, folder, "documents"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix by source weights takes."""
+    return mix_sources(table(spark, folder, "documents")).drop("text_key")
