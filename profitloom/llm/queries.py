@@ -17,6 +17,7 @@ from .repeated_spans import remove_repeated_spans
 from .shingle_join import near_duplicate_groups
 from .token_files import token_files
 from .toxicity import toxicity_scores
+from .vector_graph import nearest_vectors
 
 
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,3 +72,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     return mix_sources(table(spark, folder, "documents")).drop("text_key")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return nearest_vectors(table(spark, folder, "embeddings"), every=100)
