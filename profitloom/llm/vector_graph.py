@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from .frames import stored
 
 #: Neighbours a vector keeps, and how many that name it join a comparison.
-DEGREE, REVERSE = 20, 20
+DEGREE, REVERSE = 30, 20
 #: Random orders and the length of their stretches; they end the search for first neighbours.
 ORDERS, STRETCH = 6, 256
 #: Rounds end when fewer than this share of all neighbours changes.
 MOST_ROUNDS, LEAST_CHANGE = 6, 0.02
 #: Vectors a query remembers, those it extends in a step, and its steps.
-REMEMBERED, EXTENDED, HOPS = 120, 24, 5
+REMEMBERED, EXTENDED, HOPS = 300, 60, 5
 
 
 def matrix(column: pa.Array, kind: type) -> np.ndarray:
@@ -148,26 +148,29 @@ def nearest_vectors(vectors: DataFrame, every: int, n: int = 10) -> DataFrame:
     members = members.withColumn("_n", F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))).where(F.col("_n") <= n + 1).drop("_n")
     members = stored(members.join(nodes.select("key", "node"), "key").select("node", "vec_id"), "members")
 
-    queries = stored(rows.where(F.col("vec_id") % every == 0).join(nodes.select("key", "node"), "key").select(F.col("vec_id").alias("query_id"), F.col("full").alias("query"), "node"), "queries")
+    queries = stored(rows.where(F.col("vec_id") % every == 0).join(nodes.select("key", "node"), "key").select(F.col("vec_id").alias("query_id"), rows.full, rows.half, "node"), "queries")
     links = stored(graph.select("node", "near").union(graph.select("near", "node")).distinct(), "links")
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            gap = matrix(b.column("query"), np.float64) - matrix(b.column("full"), np.float64)
-            yield pa.RecordBatch.from_arrays([b.column("query_id"), b.column("node"), pa.array(np.sqrt((gap * gap).sum(1)))], ["query_id", "node", "score"])
+    def scored(pairs: DataFrame, column: str, kind: type) -> DataFrame:
+        """Distances of (query_id, node) pairs by one of the two stored forms of the vectors."""
+        def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for b in batches:
+                gap = matrix(b.column("query"), kind).astype(np.float64) - matrix(b.column(column), kind)
+                yield pa.RecordBatch.from_arrays([b.column("query_id"), b.column("node"), pa.array(np.sqrt((gap * gap).sum(1)))], ["query_id", "node", "score"])
 
-    def scored(pairs: DataFrame) -> DataFrame:
-        full = pairs.join(queries.select("query_id", "query"), "query_id").join(nodes.select("node", "full"), "node")
-        return full.select("query_id", "query", "node", "full").mapInArrow(measured, "query_id long, node long, score double")
+        both = pairs.join(queries.select("query_id", F.col(column).alias("query")), "query_id").join(nodes.select("node", column), "node")
+        return both.select("query_id", "query", "node", column).mapInArrow(measured, "query_id long, node long, score double")
 
     by_score = Window.partitionBy("query_id").orderBy("score", "node")
-    seen = stored(scored(queries.select("query_id", "node")).withColumn("extended", F.lit(False)), "seen")
+    seen = stored(scored(queries.select("query_id", "node"), "half", np.float16).withColumn("extended", F.lit(False)), "seen")
     for _ in range(HOPS):
         turn = Window.partitionBy("query_id", "extended").orderBy("score", "node")
         chosen = seen.withColumn("now", ~F.col("extended") & (F.row_number().over(turn) <= EXTENDED))
         new = chosen.where("now").select("query_id", "node").join(links, "node").select("query_id", F.col("near").alias("node")).distinct().join(seen.select("query_id", "node"), ["query_id", "node"], "left_anti")
-        seen = chosen.select("query_id", "node", "score", (F.col("extended") | F.col("now")).alias("extended")).union(scored(new).withColumn("extended", F.lit(False)))
+        seen = chosen.select("query_id", "node", "score", (F.col("extended") | F.col("now")).alias("extended")).union(scored(new, "half", np.float16).withColumn("extended", F.lit(False)))
         seen = stored(seen.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= REMEMBERED).drop("_n"), "seen")
-    found = seen.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= n + 1).join(members, "node").where("vec_id != query_id")
+    best = seen.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= 2 * n + 20)
+    found = scored(best.select("query_id", "node"), "full", np.float64)
+    found = found.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= n + 1).join(members, "node").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= n).select("query_id", "rank", "vec_id", "score")
