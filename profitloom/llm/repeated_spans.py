@@ -150,15 +150,15 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     by_short, by_full = Window.partitionBy("short"), Window.partitionBy("short", "full")
     ranked = stored(
         named.select("*", F.min("doc").over(by_full).alias("first"), (F.min("doc").over(by_short) != F.max("doc").over(by_short)).alias("shared"), (F.min("full").over(by_short) != F.max("full").over(by_short)).alias("differ"))
-        .where("shared AND (doc > first OR differ)").select("doc", "short", "full", (F.col("doc") > F.col("first")).alias("repeated")).distinct(),
+        .where("shared AND (doc > first OR differ)").select("doc", "short", "full", (F.col("doc") > F.col("first")).alias("repeated")),
         "span-runs")
     keyed = ranked.mapInArrow(_keys, "doc long, key long, repeated boolean")
     texts = docs.repartition("doc_id")
     lists = keyed.groupBy(F.col("doc").alias("doc_id")).agg(
-        F.collect_list(F.when(F.col("repeated"), F.col("key"))).alias("runs"), F.collect_list(F.when(~F.col("repeated"), F.col("key"))).alias("open"))
+        F.collect_set(F.when(F.col("repeated"), F.col("key"))).alias("runs"), F.collect_set(F.when(~F.col("repeated"), F.col("key"))).alias("open"))
     strings = texts.join(lists.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").mapInArrow(string_names, "short long, string long, doc long")
-    first = strings.groupBy("short", "string").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last").select("short", "string", "first")
-    strings = strings.join(first, ["short", "string"]).where("doc > first").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("string").alias("strings"))
+    first = F.min("doc").over(Window.partitionBy("short", "string"))
+    strings = strings.repartition("short").withColumn("first", first).where("doc > first").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("string").alias("strings"))
     none = F.array().cast("array<long>")
     found = texts.join(lists.select("doc_id", "runs"), "doc_id", "left").join(strings, "doc_id", "left")
     return found.select("doc_id", "text", F.coalesce("runs", none).alias("runs"), F.coalesce("strings", none).alias("strings")).mapInArrow(
