@@ -65,10 +65,10 @@ class ExampleIndex:
         vectors = [self.weights(c, idf) for c in counts]
         order = sorted((i for i, v in enumerate(vectors) if v), key=lambda i: (max(vectors[i], key=lambda t: (vectors[i][t], t)), ids[i]))
         self.idf, self.ids, self.toxic = idf, ids[order], toxic[order]
-        self.vectors = [vectors[i] for i in order]
+        vectors = [vectors[i] for i in order]
         self.blocks = -(-len(order) // BLOCK)
         lists: dict[int, list[tuple[int, float]]] = {}
-        for place, vector in enumerate(self.vectors):
+        for place, vector in enumerate(vectors):
             for t, w in vector.items():
                 lists.setdefault(t, []).append((place, w))
         self.lists = {}
@@ -80,7 +80,7 @@ class ExampleIndex:
         without = np.setdiff1d(np.arange(len(ids)), order)
         #: The share of toxic ones among examples without any term: the score of texts without any.
         self.base = float(toxic[without].sum() / (len(without) + 1))
-        votes = np.array([self.vote(self.nearest(v, own=i)) for i, v in enumerate(self.vectors)])
+        votes = np.array([self.vote(self.nearest(v, own=i)) for i, v in enumerate(vectors)])
         self.slope, self.shift = fit_logistic(votes, self.toxic)
 
     @staticmethod
