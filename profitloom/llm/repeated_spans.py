@@ -124,7 +124,9 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(strings.flatten()):
                 p = np.arange(max(0, len(part) - SPAN + 1))
                 of = np.repeat(np.arange(len(where) - 1), np.diff(where))[: len(p)]
-                p, of = (x[p + SPAN <= where[1:][of]] for x in (p, of))
+                named = np.diff(strings.cast(pa.large_list(pa.int64())).offsets.to_numpy()) > 0
+                whole = named[of] & (p + SPAN <= where[1:][of])
+                p, of = p[whole], of[whole]
                 p = p[in_rows(of, span_hashes(prefix_sums(part), p, p + SPAN), strings)]
                 np.add.at(change, base + p, 1)
                 np.add.at(change, base + p + SPAN, -1)

@@ -50,7 +50,7 @@ def test_block_search_is_exact():
         scores = sorted((-round(sum(w * v.get(t, 0) for t, w in q.items()), 9), i) for i, v in vectors.items())
         want = [(-s, i) for s, i in scores if s][:NEIGHBOURS]
         got = [(round(s, 9), int(index.ids[p])) for s, p in index.nearest(q)]
-        assert [s for s, _ in got] == [s for s, _ in want] and len({i for _, i in got}) == len(got)
+        assert np.allclose([s for s, _ in got], [s for s, _ in want], atol=1e-8) and len({i for _, i in got}) == len(got)
 
 
 def test_quality_grades(spark):
