@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import CENTS
-from .skew import NULL_SPREAD, SALT, row_salt
+from .skew import NULL_SPREAD, SALT, row_salt, zero_salt
 
 TOTALS = ["c_before", "c_after", "v_before", "v_after"]
 
@@ -40,8 +40,8 @@ def attach_ledgers(rows: DataFrame, cost: DataFrame, revenue: DataFrame) -> Data
     """
     salt = F.when(F.col("txndetailsid").isNull(), F.lit(1) + row_salt(rows.columns, NULL_SPREAD)).otherwise(F.lit(0))
     keyed = rows.withColumn(SALT, salt)
-    cost = cost.withColumn("c_salt", F.lit(0))
-    revenue = revenue.withColumn("v_salt", F.lit(0))
+    cost = cost.withColumn("c_salt", zero_salt("c_dk"))
+    revenue = revenue.withColumn("v_salt", zero_salt("v_dk"))
     joined = keyed.join(
         cost, (F.col("txndetailsid") == F.col("c_dk")) & (F.col(SALT) == F.col("c_salt")), "left"
     ).join(revenue, (F.col("txndetailsid") == F.col("v_dk")) & (F.col(SALT) == F.col("v_salt")), "left")

@@ -4,8 +4,8 @@ Transaction feeds are dominated by a few keys (a biller wallet or client can
 carry a large share of all rows) and by NULL keys. A plain shuffle join sends
 every row of one key to one task. ``left_lookup`` adds a salt to the join key:
 
-* a row whose key is NULL can match nothing; its salt spreads such rows over
-  ``NULL_SPREAD`` partitions instead of one;
+* a row whose key is NULL can match nothing; its salt is a hash of the row, which
+  spreads such rows over all partitions instead of one;
 * a row of a *hot* key - a key holding at least ``HOT_KEY_ROWS`` rows - gets a
   salt in ``[0, HOT_SALTS)`` from a hash of the row, and the dimension rows of
   hot keys are replicated once per salt, so a hot key is joined by
@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 # A key with at least this many rows is salted over HOT_SALTS tasks.
 HOT_KEY_ROWS = 1_000_000
 HOT_SALTS = 32
-# NULL-key rows are spread over this many salt values.
-NULL_SPREAD = 64
+# NULL-key rows have this many salt values, so that every partition gets some.
+NULL_SPREAD = 2**30
 
 SALT = "_salt"
 DIM_SALT = "_dim_salt"
@@ -84,6 +84,15 @@ def row_salt(cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+def zero_salt(*keys: str) -> Column:
+    """The salt 0 as a function of the keys.
+
+    A literal 0 would be folded into a filter, and the join would then shuffle
+    by the keys alone, with all NULL keys in one task.
+    """
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1)).cast("int")
+
+
 def left_lookup(
     big: DataFrame,
     dim: DataFrame,
@@ -134,6 +143,6 @@ def left_lookup(
         big = big.withColumn(SALT, salt).drop(HOT_FLAG)
     else:
         big = big.withColumn(SALT, F.when(key_null, F.lit(1) + row_salt(salt_by, NULL_SPREAD)).otherwise(F.lit(0)))
-        dim = dim.withColumn(DIM_SALT, F.lit(0))
+        dim = dim.withColumn(DIM_SALT, zero_salt(*dim_keys))
 
     return big.join(dim, cond & (F.col(SALT) == F.col(DIM_SALT)), "left").drop(SALT, DIM_SALT)

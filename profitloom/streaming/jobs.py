@@ -40,7 +40,7 @@ def hourly_billable_stream(txns: DataFrame) -> DataFrame:
     """
     return (
         txns.where(is_billable())
-        .groupBy(F.date_trunc("hour", "transaction_createdat_local").alias("window_start"), "txntype")
+        .groupBy(F.date_trunc("hour", "transaction_createdat_local").cast("timestamp_ntz").alias("window_start"), "txntype")
         .agg(
             F.count(F.lit(1)).alias("row_count"),
             F.sum("amount").alias("amount_total"),

@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from profitloom.operators.measures import attach_ledgers
 from profitloom.operators.skew import hot_key_sets, left_lookup
 from profitloom.plans import reports
 from profitloom.plans.sql import ORACLE_SQL
+from profitloom.streaming.jobs import hourly_billable_stream
 
 from .conftest import duck_rows, spark_rows
 
@@ -53,3 +55,30 @@ def test_no_cartesian_or_python_in_fact_plan(spark, data_root):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "PushedFilters" in plan
+
+
+def test_null_keys_spread_over_partitions(spark):
+    """Rows without a key must not meet in one task, neither in lookups nor when ledgers are attached."""
+    rows = spark.range(4000).selectExpr("id", "CASE WHEN id % 4 = 0 THEN id END AS txndetailsid")
+    dim = spark.range(4000).selectExpr("id AS k", "id * 2 AS v")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = left_lookup(rows, dim, [("txndetailsid", "k")])
+        sizes = found.where("txndetailsid IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert found.where("v IS NOT NULL").count() == 1000
+        costs = dim.selectExpr("k AS c_dk", "v AS c_before", "v AS c_after")
+        revenues = dim.selectExpr("k AS v_dk", "v AS v_before", "v AS v_after")
+        attached = attach_ledgers(rows, costs, revenues).where("txndetailsid IS NULL")
+        more = attached.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    for counts in (sizes, more):
+        assert len(counts) >= 8 and max(r["count"] for r in counts) < 1000
+
+
+def test_hourly_volume_has_wall_clock_hours(spark, data_root):
+    txns = spark.read.parquet(f"{data_root}/sf0.001/wallet_txns.parquet")
+    assert dict(hourly_billable_stream(txns).dtypes)["window_start"] == "timestamp_ntz"
