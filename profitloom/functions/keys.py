@@ -6,22 +6,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def client_ref(details: Column) -> Column:
     """Top-level ``clientId`` of the JSON client details, as text.
 
-    A JSON string gives its content and a number its JSON text; the field name
+    A JSON string gives its content and a whole number its digits; a number with
+    a fraction or exponent is written as Spark writes a double. The field name
     is case-sensitive and nested fields do not count. A JSON null, a missing
-    field, NULL or malformed text give NULL.
+    field, NULL or text that is not one valid JSON object give NULL.
     """
-    return F.get_json_object(details, "$.clientId")
+    return F.when(json_is_object(details), F.from_json(details, "clientId string", STRICT_JSON)["clientId"])
 
 
 def json_is_object(details: Column) -> Column:
-    """True when the text parses as one JSON object (NULL for NULL text)."""
-    variant = F.try_parse_json(details)
-    return F.when(details.isNull(), F.lit(None)).otherwise(
-        F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
-    )
+    """True when the text is one valid JSON object and nothing else (NULL for NULL text).
+
+    The parser ignores what follows a value, so the text is read as the first of
+    two array elements. The second one, its hash, is only found in its place if
+    the text is a single value.
+    """
+    mark = F.xxhash64(details).cast("string")
+    values = F.from_json(F.concat(F.lit("["), details, F.lit(","), mark, F.lit("]")), "array<string>", STRICT_JSON)
+    single = (F.size(values) == 2) & (F.get(values, F.lit(1)) == mark)
+    return F.when(details.isNotNull(), F.coalesce(details.rlike(r"^\s*\{") & single, F.lit(False)))
 
 
 def minute_text(ts: Column) -> Column:
@@ -32,7 +41,3 @@ def minute_text(ts: Column) -> Column:
 def calendar_date(ts: Column) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(ts)
-
-
-def lower_action(action: Column) -> Column:
-    return F.lower(action)

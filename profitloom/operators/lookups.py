@@ -3,7 +3,7 @@
 All lookups are left joins: no match gives NULL columns and several matches
 give several rows. Dimensions whose size is fixed (calendar, clock, rate
 cards, wallet products) are broadcast; dimensions that grow with the data go
-through ``skew.left_lookup``, which keeps NULL and hot keys out of the shuffle.
+through ``skew.left_lookup``, which keeps NULL keys from meeting in one task.
 """
 
 from __future__ import annotations
@@ -107,9 +107,9 @@ def payout_lines(disbursements: DataFrame, vat_type: str = RATE) -> DataFrame:
 # ---------------------------------------------------------------- resolvers
 
 
-def resolve_wallet(rows: DataFrame, wallets: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def resolve_wallet(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     """Add the current wallet version: wallet_key, w_walletnumber, w_profileid, w_partnerid."""
-    return left_lookup(rows, current_wallets(wallets), [("walletdetailsid", "w_walletid")], hot=hot).drop(
+    return left_lookup(rows, current_wallets(wallets), [("walletdetailsid", "w_walletid")]).drop(
         "w_walletid"
     )
 
@@ -125,7 +125,7 @@ def resolve_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def resolve_employee(
-    rows: DataFrame, staff: DataFrame, at: str = "transaction_createdat_local", hot: DataFrame | None = None
+    rows: DataFrame, staff: DataFrame, at: str = "transaction_createdat_local"
 ) -> DataFrame:
     """Add employee_key: staff employed under the wallet's mobile number at time ``at``.
 
@@ -133,14 +133,14 @@ def resolve_employee(
     """
     at_col = F.col(at)
     within = (F.col("s_start") <= at_col) & (at_col <= F.col("s_end"))
-    return left_lookup(rows, staff_dim(staff), [("w_walletnumber", "s_mobile")], within, hot=hot).drop(
+    return left_lookup(rows, staff_dim(staff), [("w_walletnumber", "s_mobile")], within).drop(
         "s_mobile", "s_start", "s_end"
     )
 
 
-def resolve_client(rows: DataFrame, clients: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def resolve_client(rows: DataFrame, clients: DataFrame) -> DataFrame:
     """Add client_key for the ``client_ref`` column."""
-    return left_lookup(rows, client_dim(clients), [("client_ref", "c_clientid")], hot=hot).drop("c_clientid")
+    return left_lookup(rows, client_dim(clients), [("client_ref", "c_clientid")]).drop("c_clientid")
 
 
 ROLES = {

@@ -1,19 +1,14 @@
-"""Skew-safe left lookups of a large table into a dimension.
+"""Left lookups of a large table into a dimension that no single key can hold up.
 
 Transaction feeds are dominated by a few keys (a biller wallet or client can
 carry a large share of all rows) and by NULL keys. A plain shuffle join sends
-every row of one key to one task. ``left_lookup`` adds a salt to the join key:
-
-* a row whose key is NULL can match nothing; its salt is a hash of the row, which
-  spreads such rows over all partitions instead of one;
-* a row of a *hot* key - a key holding at least ``HOT_KEY_ROWS`` rows - gets a
-  salt in ``[0, HOT_SALTS)`` from a hash of the row, and the dimension rows of
-  hot keys are replicated once per salt, so a hot key is joined by
-  ``HOT_SALTS`` tasks. The hot-key set is an aggregate with at most
-  ``rows / HOT_KEY_ROWS`` entries, so broadcasting it has a bound by
-  construction; the dimension grows only by the hot keys' rows times
-  ``HOT_SALTS``;
-* every other row gets salt 0 and meets the dimension once.
+every row of one key to one task:
+
+* a row whose key is NULL can match nothing. ``left_lookup`` joins it by a hash
+  of the row, which spreads such rows over all partitions;
+* the rows of a key that fills a partition far beyond the others are split over
+  several tasks by adaptive execution (``spark.sql.adaptive.skewJoin.enabled``),
+  by the sizes that the shuffle itself measures.
 
 The result equals ``big.join(dim, cond, "left")`` row for row, as one join.
 """
@@ -25,58 +20,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows is salted over HOT_SALTS tasks.
-HOT_KEY_ROWS = 1_000_000
-HOT_SALTS = 32
-# NULL-key rows have this many salt values, so that every partition gets some.
+# Range of the hashes that rows without a key are joined by.
 NULL_SPREAD = 2**30
 
 SALT = "_salt"
 DIM_SALT = "_dim_salt"
-HOT_FLAG = "_hot"
-
-
-def hot_key_threshold(spark) -> int:
-    """Rows that make a key hot: the session setting ``profitloom.hotKeyRows`` or ``HOT_KEY_ROWS``."""
-    return int(spark.conf.get("profitloom.hotKeyRows", str(HOT_KEY_ROWS)))
-
-
-def hot_keys(big: DataFrame, cols: list[str], min_rows: int | None = None) -> DataFrame:
-    """Distinct non-NULL values of ``cols`` holding at least ``min_rows`` rows of ``big``.
-
-    Counted once (an aggregate over the key columns only) and returned as a
-    small local relation: there are at most ``count(big) / min_rows`` such
-    values, so the collected set has a size bound by construction and every
-    later use of it is a broadcast of that literal set, not a re-count.
-    """
-    return hot_key_sets(big, [cols], min_rows)[0]
-
-
-def hot_key_sets(big: DataFrame, key_sets: list[list[str]], min_rows: int | None = None) -> list[DataFrame]:
-    """``hot_keys`` for several single- or multi-column keys of ``big`` in one aggregation pass."""
-    spark = big.sparkSession
-    min_rows = min_rows or hot_key_threshold(spark)
-    tagged = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("k"), F.to_json(F.struct(*[F.col(c) for c in cols])).alias("v"),
-                 reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]).alias("ok"))
-        for i, cols in enumerate(key_sets)
-    ]))
-    counted = (
-        big.select(tagged.alias("t")).select("t.*").where("ok")
-        .groupBy("k", "v").count().where(F.col("count") >= min_rows)
-    )
-    found = counted.select("k", "v").collect()
-    out = []
-    for i, cols in enumerate(key_sets):
-        schema = big.select(*cols).schema
-        values = [r["v"] for r in found if r["k"] == i]
-        if values:
-            parsed = spark.createDataFrame([(v,) for v in values], "v string").select(
-                F.from_json("v", schema).alias("s")).select("s.*")
-            out.append(spark.createDataFrame(parsed.collect(), schema))
-        else:
-            out.append(spark.createDataFrame([], schema))
-    return out
 
 
 def row_salt(cols: list[str], buckets: int) -> Column:
@@ -100,17 +48,15 @@ def left_lookup(
     extra: Column | None = None,
     *,
     fixed_size: bool = False,
-    hot: DataFrame | None = None,
     salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Left join ``big`` to ``dim`` on ``big[b] == dim[d]`` for each pair in ``on``, plus ``extra``.
 
     Column names of ``dim`` must not clash with those of ``big``.
     ``fixed_size`` marks a dimension whose row count does not grow with the data
-    (a calendar, a rate card); it is broadcast. Otherwise NULL keys are salted,
-    and so are the keys in ``hot`` (a bounded set of big-side key values with
-    columns named like the big-side keys). ``salt_by`` names the big-side
-    columns hashed into the salt (default: all of them).
+    (a calendar, a rate card); it is broadcast. Otherwise NULL keys are salted.
+    ``salt_by`` names the big-side columns hashed into the salt (default: all of
+    them).
     """
     cond = reduce(lambda a, b: a & b, [F.col(b) == F.col(d) for b, d in on])
     if extra is not None:
@@ -123,26 +69,6 @@ def left_lookup(
     salt_by = salt_by or big.columns
     key_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in big_keys])
 
-    if hot is not None:
-        hot_b = F.broadcast(hot.select(*big_keys).distinct().withColumn(HOT_FLAG, F.lit(True)))
-        big = big.join(hot_b, big_keys, "left")
-        is_hot = F.coalesce(F.col(HOT_FLAG), F.lit(False))
-        salt = (
-            F.when(key_null, F.lit(1) + row_salt(salt_by, NULL_SPREAD))
-            .when(is_hot, row_salt(salt_by, HOT_SALTS))
-            .otherwise(F.lit(0))
-        )
-        hot_d = F.broadcast(
-            hot.select(*[F.col(b).alias(d) for b, d in on]).distinct().withColumn(HOT_FLAG, F.lit(True))
-        )
-        dim = dim.join(hot_d, dim_keys, "left")
-        replicas = F.when(
-            F.coalesce(F.col(HOT_FLAG), F.lit(False)), F.sequence(F.lit(0), F.lit(HOT_SALTS - 1))
-        ).otherwise(F.array(F.lit(0)))
-        dim = dim.select(*[c for c in dim.columns if c != HOT_FLAG], F.explode(replicas).alias(DIM_SALT))
-        big = big.withColumn(SALT, salt).drop(HOT_FLAG)
-    else:
-        big = big.withColumn(SALT, F.when(key_null, F.lit(1) + row_salt(salt_by, NULL_SPREAD)).otherwise(F.lit(0)))
-        dim = dim.withColumn(DIM_SALT, zero_salt(*dim_keys))
-
+    big = big.withColumn(SALT, F.when(key_null, F.lit(1) + row_salt(salt_by, NULL_SPREAD)).otherwise(F.lit(0)))
+    dim = dim.withColumn(DIM_SALT, zero_salt(*dim_keys))
     return big.join(dim, cond & (F.col(SALT) == F.col(DIM_SALT)), "left").drop(SALT, DIM_SALT)

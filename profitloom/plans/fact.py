@@ -19,7 +19,6 @@ from ..functions.keys import client_ref
 from ..operators import lookups
 from ..operators.measures import TOTALS, attach_ledgers, ledger_totals, profit_groups, rounded_totals
 from ..operators.rules import cost_ledger_rows, priced_rows, revenue_ledger_rows
-from ..operators.skew import hot_key_sets
 from ..sources.tables import TXN, SourceTables
 
 # The output contract, in order.
@@ -72,20 +71,10 @@ def resolve_keys(tables: SourceTables, txns: DataFrame) -> DataFrame:
         client_ref(F.col("clientdetails")).alias("client_ref"),
         *lookups.ROLES.values(),
     )
-    # Hot keys are counted on the projected scan, before any lookup, so the
-    # counting pass never re-runs a join.
-    hot_wallets, hot_clients = hot_key_sets(rows, [["walletdetailsid"], ["client_ref"]])
-    rows = lookups.resolve_wallet(rows, tables.wallets, hot=hot_wallets)
+    rows = lookups.resolve_wallet(rows, tables.wallets)
     rows = lookups.resolve_profile(rows, tables.profiles)
-    # Mobile numbers of hot wallets are hot in the staff lookup too; at most a
-    # few versions per hot wallet, so this set stays as small as the hot wallets.
-    hot_numbers = (
-        lookups.current_wallets(tables.wallets)
-        .join(F.broadcast(hot_wallets), F.col("w_walletid") == F.col("walletdetailsid"), "left_semi")
-        .select("w_walletnumber")
-    )
-    rows = lookups.resolve_employee(rows, tables.staff, hot=hot_numbers)
-    rows = lookups.resolve_client(rows, tables.clients, hot=hot_clients)
+    rows = lookups.resolve_employee(rows, tables.staff)
+    rows = lookups.resolve_client(rows, tables.clients)
     rows = lookups.resolve_dates(rows, tables.dates)
     rows = lookups.resolve_times(rows, tables.times)
     return rows

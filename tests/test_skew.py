@@ -1,13 +1,15 @@
-"""Salted lookups equal plain left joins, with NULL keys and hot keys present."""
+"""Lookups equal plain left joins and spread their rows, with NULL keys and hot keys present."""
 
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from profitloom.operators.measures import attach_ledgers
-from profitloom.operators.skew import hot_key_sets, left_lookup
+from profitloom.operators.skew import left_lookup
 from profitloom.plans import reports
 from profitloom.plans.sql import ORACLE_SQL
 from profitloom.streaming.jobs import hourly_billable_stream
@@ -22,23 +24,45 @@ def test_left_lookup_matches_plain_join(spark):
         "rid int, k string",
     )
     dim = spark.createDataFrame([("h", 1), ("x", 2), ("x", 3), ("y", 4)], "dk string, v int")
-    hot = hot_key_sets(big, [["k"]], min_rows=10)[0]
-    assert [r.k for r in hot.collect()] == ["h"]
-    salted = left_lookup(big, dim, [("k", "dk")], hot=hot)
+    salted = left_lookup(big, dim, [("k", "dk")])
     plain = big.join(dim, F.col("k") == F.col("dk"), "left")
     assert spark_rows(salted.select("rid", "k", "dk", "v")) == spark_rows(plain.select("rid", "k", "dk", "v"))
 
 
-def test_fact_with_hot_keys_matches_reference(spark, data_root):
-    """With a low hot-key threshold the biller wallet and clients take the salted path; results are unchanged."""
+SPLITTING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
+}
+
+
+@pytest.fixture
+def splitting(spark):
+    """A session that splits skewed partitions of a few KB already."""
+    before = {k: spark.conf.get(k, None) for k in SPLITTING}
+    for k, v in SPLITTING.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_hot_key_is_split_over_tasks(splitting):
+    """Nine of ten rows have one key, and several tasks join them."""
+    rows = splitting.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 10 > 0, 7, id) AS k", "sha2(string(id), 256) AS filler")
+    dim = splitting.range(60_000).selectExpr("id AS dk", "id * 2 AS v")
+    found = left_lookup(rows, dim, [("k", "dk")]).select("k", "v", "filler", F.spark_partition_id().alias("task"))
+    tasks = Counter(r.task for r in found.collect() if r.k == 7 and r.v == 14)
+    assert sum(tasks.values()) == 54_000 and len(tasks) >= 4
+
+
+def test_fact_with_split_keys_matches_reference(splitting, data_root):
+    """The biller wallet and clients are split over tasks; results are unchanged."""
     source_dir = os.path.join(data_root, "sf0.01")
-    spark.conf.set("profitloom.hotKeyRows", "200")
-    try:
-        df = reports.daily_profit(spark, source_dir)
-        got = spark_rows(df)
-    finally:
-        spark.conf.unset("profitloom.hotKeyRows")
-    assert got == duck_rows(source_dir, ORACLE_SQL["daily_profit"], df.columns)
+    df = reports.daily_profit(splitting, source_dir)
+    assert spark_rows(df) == duck_rows(source_dir, ORACLE_SQL["daily_profit"], df.columns)
 
 
 def test_no_cartesian_or_python_in_fact_plan(spark, data_root):
