@@ -107,11 +107,13 @@ def build_fact(
     run_ts: str | datetime = DEFAULT_RUN_TS,
     txns: DataFrame | None = None,
     run_id: str | None = None,
+    loaded_at: str | datetime | None = None,
 ) -> DataFrame:
     """Fact rows for ``txns`` (default: every transaction row), in contract order.
 
     Ledgers always cover all transactions of ``tables``. ``run_ts`` is the run's
-    UTC clock: it closes open processor-price periods and stamps ``loaddate``.
+    UTC clock: it closes open processor-price periods and stamps ``loaddate``,
+    unless ``loaded_at`` gives another UTC time for the stamp.
     """
     run_id = run_id or new_run_id()
     group_keys = ["id", "amount", *KEY_COLUMNS]
@@ -124,5 +126,5 @@ def build_fact(
         (F.col("client_key").isNotNull() & F.col("employee_key").isNotNull()).alias("is_employee"),
         "amount",
         *rounded_totals(),
-        load_stamp_literal(run_ts).alias("loaddate"),
+        load_stamp_literal(loaded_at or run_ts).alias("loaddate"),
     ).select(*[F.col(n).cast(t).alias(n) for n, t in FACT_SCHEMA])

@@ -9,7 +9,7 @@ batch id so that a replayed batch overwrites its own earlier output.
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,6 +109,13 @@ def streaming_quarantine(spark: SparkSession, source_dir: str, home: str | None
 # ------------------------------------------------------------------ fact upsert
 
 
+def batch_time(spark: SparkSession, folder: str, batch_id: int) -> datetime:
+    """The UTC time at which a micro-batch first ran; a replay of the batch gets the same."""
+    now = datetime.now(UTC).replace(tzinfo=None)
+    spark.createDataFrame([(batch_id, now)], "batch_id long, started timestamp_ntz").write.mode("append").parquet(folder)
+    return spark.read.parquet(folder).where(F.col("batch_id") == batch_id).agg(F.min("started")).first()[0]
+
+
 def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None = None,
                           run_ts: str | datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Maintain the fact from the feed: each micro-batch recomputes the keys it touches and upserts them.
@@ -117,7 +124,8 @@ def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None
     replayed batch rewrites the same files). The keys to recompute are the ids
     in the batch and every seen id sharing a details id with the batch; their
     fact rows are rebuilt from all seen rows and replace the old ones by
-    ``txn_key``.
+    ``txn_key``. ``loaddate`` tells when the micro-batch that wrote a row ran;
+    ``run_ts`` only closes open price periods.
     """
     home = home or stream_home(spark, f"fact_upsert-{new_run_id()}")
     seen_dir = os.path.join(home, "seen")
@@ -134,7 +142,7 @@ def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None
         ).distinct()
         affected = seen.join(ids, F.col("id") == F.col("_id"), "left_semi")
         tables = static.with_table(TXN, seen)
-        fresh = conform(build_fact(tables, run_ts, txns=affected), FACT_SCHEMA)
+        fresh = conform(build_fact(tables, run_ts, txns=affected, loaded_at=batch_time(spark, os.path.join(home, "batch_times"), batch_id)), FACT_SCHEMA)
         current = L.read_target(spark, target)
         if current is None:
             L.publish(fresh, target, f"batch{batch_id:012d}")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -38,6 +39,15 @@ def test_quarantine_restart_gives_each_row_once(spark, data_root):
 
 def test_fact_stream_equals_full_build(spark, data_root):
     source_dir = os.path.join(data_root, "sf0.001")
+    begin = datetime.now(UTC).replace(tzinfo=None)
     got = jobs.streaming_fact_upsert(spark, source_dir, tempfile.mkdtemp(prefix="profitloom-stream-"))
+    low, high = got.agg(F.min("loaddate"), F.max("loaddate")).first()
+    assert begin <= low - timedelta(hours=3) and high - timedelta(hours=3) <= datetime.now(UTC).replace(tzinfo=None)
     cols = [c for c in FACT_COLUMNS if c not in ("id", "loaddate")]
     assert spark_rows(got.select(*cols)) == spark_rows(build_fact(SourceTables(spark, source_dir)).select(*cols))
+
+
+def test_replayed_batch_keeps_its_time(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="profitloom-stream-"), "times")
+    first, second = jobs.batch_time(spark, folder, 0), jobs.batch_time(spark, folder, 1)
+    assert first < second and jobs.batch_time(spark, folder, 0) == first
