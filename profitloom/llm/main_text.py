@@ -8,7 +8,9 @@ that such classes fill are nested in the template; the other places are its
 slots, and the page's own text stands there.
 
 Markup that names its purpose (articles, menus, footers, adverts, ...) narrows
-the slots further, and decides alone for hosts with too few pages.
+the slots further, and decides alone for hosts with too few pages. An article
+that would lose all its text to the template, as if copied to many addresses,
+stays whole.
 """
 
 from __future__ import annotations
@@ -125,11 +127,10 @@ def own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch.column("html"), batch.column("template").to_pylist(), strict=True):
             found = blocks(page.as_py() or "")
-            if any(main for _, main, _, _ in found):
-                kept = [text for _, main, other, text in found if main and not other]
-            else:
-                fixed = set(template or ())
-                kept = [text for place, _, other, text in found if not other and place not in fixed]
+            fixed = set(template or ())
+            article = [(place, text) for place, main, other, text in found if main and not other]
+            own = article or [(place, text) for place, _, other, text in found if not other]
+            kept = [text for place, text in own if place not in fixed] or [text for _, text in article]
             texts.append("\n\n".join(kept))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
@@ -138,12 +139,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, text (blocks joined by an empty line; empty if none) and n_chars.
 
     Reads ``page_id``, ``url`` and ``html``. A NULL or empty html gives an empty
-    text. Pages without a host share one template. Repeated rows stay and count
-    as one page.
+    text. Pages without a host share one template. Repeated rows and copies of a
+    page stay and count as one page of the template.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    tokens = pages.select("host", "html", F.xxhash64("page_id", "url", "html").alias("page")).mapInArrow(page_tokens, "host string, place string, text long, page long")
+    tokens = pages.select("host", "html", F.xxhash64("html").alias("page")).mapInArrow(page_tokens, "host string, place string, text long, page long").distinct()
     # Equal sums of page hashes stand for equal occurrence vectors, which no task then has to hold.
     vectors = tokens.groupBy("host", "place", "text").agg(
         F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"))

@@ -29,3 +29,13 @@ def test_template_of_a_host(spark):
     assert got[11, None].text == "" and got[None, "http://a.example/x"].n_chars == 0 and got[12, "no url"].text == "Ab"
     assert got[3, "http://a.example/3"].text == "Title 3\n\nText 3 of 3"
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_template_also_decides_where_markup_names_parts(spark):
+    menu = '<nav class="main-menu"><p>Menu</p></nav>'
+    body = menu + '<div class="content"><p>Body {0}</p></div><article class="comment"><p>Comment {0}</p></article>'
+    notice = menu + "<article><div><p>All rights</p><p>are ours</p></div><p>Story {0}</p></article>"
+    rows = [(i, f"http://a.example/{i}", body.format(i)) for i in range(4)] + [(10 + i, f"http://b.example/{i}", notice.format(i)) for i in range(4)]
+    rows += [(20 + i, f"http://c.example/{i}", "<article><h1>Same</h1><p>story</p></article>") for i in range(4)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Body {i}" for i in range(4)} | {10 + i: f"Story {i}" for i in range(4)} | {20 + i: "Same\n\nstory" for i in range(4)}
