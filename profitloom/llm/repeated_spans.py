@@ -67,7 +67,7 @@ def run_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for data, at, i in pieces(batch.column("text")):
             row, _, _, short, full = runs(data, at)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (short.view(np.int64), (full >> np.uint64(32)).astype(np.uint32).view(np.int32), doc[i + row])], ["short", "full", "doc"])
+                [pa.array(x) for x in (short.view(np.int64), full.view(np.int64), doc[i + row])], ["short", "full", "doc"])
 
 
 def in_rows(row: np.ndarray, value: np.ndarray, lists: pa.Array) -> np.ndarray:
@@ -79,17 +79,13 @@ def in_rows(row: np.ndarray, value: np.ndarray, lists: pa.Array) -> np.ndarray:
     return np.isin(value ^ salt(row), known ^ salt(of)) if len(known) else np.zeros(len(value), bool)
 
 
-def run_key(short: np.ndarray, full: np.ndarray) -> np.ndarray:
-    return mixed(short ^ (full >> np.uint64(32)))
-
-
 def string_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The 50-byte strings of the runs whose keys are in ``open``, each once a document."""
+    """The 50-byte strings of the runs whose hashes are in ``open``, each once a document."""
     for batch in batches:
         doc = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for data, at, i in pieces(batch.column("text")):
             row, start, end, short, full = runs(data, at)
-            keep = in_rows(row, run_key(short, full), batch.column("open").slice(i, len(at) - 1))
+            keep = in_rows(row, full, batch.column("open").slice(i, len(at) - 1))
             row, start, end, short = row[keep], start[keep], end[keep], short[keep]
             if not len(row):
                 continue
@@ -116,8 +112,8 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, where, i in pieces(batch.column("text")):
             base = at[i] if i != seen else base + PIECE_BYTES
             seen = i
-            row, start, end, short, full = runs(part, where)
-            hit = in_rows(row, run_key(short, full), batch.column("runs").slice(i, len(where) - 1))
+            row, start, end, _, full = runs(part, where)
+            hit = in_rows(row, full, batch.column("runs").slice(i, len(where) - 1))
             np.add.at(change, base + start[hit], 1)
             np.add.at(change, base + end[hit] + SPAN - 1, -1)
             strings = batch.column("strings").slice(i, len(where) - 1)
@@ -148,16 +144,15 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     give no names and lose nothing.
     """
     docs = docs.select("doc_id", "text")
-    named = docs.where("doc_id IS NOT NULL").mapInArrow(run_names, "short long, full int, doc long").repartition("short")
+    named = docs.where("doc_id IS NOT NULL").mapInArrow(run_names, "short long, full long, doc long").repartition("short")
     by_short, by_full = Window.partitionBy("short"), Window.partitionBy("short", "full")
     ranked = stored(
         named.select("*", F.min("doc").over(by_full).alias("first"), (F.min("doc").over(by_short) != F.max("doc").over(by_short)).alias("shared"), (F.min("full").over(by_short) != F.max("full").over(by_short)).alias("differ"))
-        .where("shared AND (doc > first OR differ)").select("doc", "short", "full", (F.col("doc") > F.col("first")).alias("repeated")),
+        .where("shared AND (doc > first OR differ)").select("doc", "full", (F.col("doc") > F.col("first")).alias("repeated")),
         "span-runs")
-    keyed = ranked.mapInArrow(_keys, "doc long, key long, repeated boolean")
     texts = docs.repartition("doc_id")
-    lists = keyed.groupBy(F.col("doc").alias("doc_id")).agg(
-        F.collect_set(F.when(F.col("repeated"), F.col("key"))).alias("runs"), F.collect_set(F.when(~F.col("repeated"), F.col("key"))).alias("open"))
+    lists = ranked.groupBy(F.col("doc").alias("doc_id")).agg(
+        F.collect_set(F.when(F.col("repeated"), F.col("full"))).alias("runs"), F.collect_set(F.when(~F.col("repeated"), F.col("full"))).alias("open"))
     strings = texts.join(lists.where(F.size("open") > 0).select("doc_id", "open"), "doc_id").mapInArrow(string_names, "short long, string long, doc long")
     first = F.min("doc").over(Window.partitionBy("short", "string"))
     strings = strings.repartition("short").withColumn("first", first).where("doc > first").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set("string").alias("strings"))
@@ -165,9 +160,3 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     found = texts.join(lists.select("doc_id", "runs"), "doc_id", "left").join(strings, "doc_id", "left")
     return found.select("doc_id", "text", F.coalesce("runs", none).alias("runs"), F.coalesce("strings", none).alias("strings")).mapInArrow(
         cut_texts, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-
-
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        short, full = b.column("short").to_numpy().view(np.uint64), b.column("full").to_numpy().view(np.uint32).astype(np.uint64)
-        yield pa.RecordBatch.from_arrays([b.column("doc"), pa.array(mixed(short ^ full).view(np.int64)), b.column("repeated")], ["doc", "key", "repeated"])

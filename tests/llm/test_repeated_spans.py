@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from profitloom.llm.repeated_spans import SPAN, remove_repeated_spans
+import numpy as np
+import pyarrow as pa
+
+from profitloom.llm.repeated_spans import SPAN, remove_repeated_spans, run_names
 
 
 def expected(rows):
@@ -48,11 +51,19 @@ def test_texts_longer_than_a_piece(spark, monkeypatch):
     r = random.Random(5)
     base = "".join(r.choice("abcdefgh ") for _ in range(3000))
     texts = [(1, base), (2, base[:700] + "Z" + base[700:]), (3, "q" + base[100:2000])]
-    import pyarrow as pa
-
     batch = pa.RecordBatch.from_arrays([pa.array([x[0] for x in texts]), pa.array([x[1] for x in texts])], ["doc_id", "text"])
     got = {}
     for data, at, i in module.pieces(batch.column("text")):
         row, start, end, _, _ = module.runs(data, at)
         got.setdefault(i, []).append((end - start).sum())
     assert [sum(x) for x in got.values()] == [len(t) - SPAN + 1 for _, t in texts]
+
+
+def test_edges_of_a_passage_in_many_texts_stay_apart():
+    n = 300_000
+    passage = "".join(random.Random(6).choices("abcdefgh ", k=60))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([f"{i:08d}{passage}" for i in range(n)])], ["doc_id", "text"])
+    names = pa.Table.from_batches(run_names(iter([batch])))
+    _, first = np.unique(names["doc"].to_numpy(), return_index=True)
+    edges = names.take(first).group_by(["short", "full"]).aggregate([])
+    assert edges.num_rows == n
