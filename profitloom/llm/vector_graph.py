@@ -11,11 +11,13 @@ again and again the nearest vectors seen so far add their neighbours.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from .frames import stored
 
@@ -30,8 +32,8 @@ REMEMBERED, EXTENDED, HOPS = 300, 60, 5
 
 
 def matrix(column: pa.Array, kind: type) -> np.ndarray:
-    """A binary column of equally long vectors as rows of numbers."""
-    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1) if len(column) else np.zeros((0, 1), kind)
+    """A binary column of equally long vectors, stored as ``kind``, as rows of doubles."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1).astype(np.float64) if len(column) else np.zeros((0, 1))
 
 
 def distances(a: np.ndarray) -> np.ndarray:
@@ -48,21 +50,21 @@ def nearest(edges: DataFrame, by: str, n: int) -> DataFrame:
     return edges.withColumn("_n", F.row_number().over(Window.partitionBy(by).orderBy("far", "near"))).where(F.col("_n") <= n).drop("_n")
 
 
-def first_neighbours(vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
+def first_neighbours(vectors: DataFrame, count: int, dimensions: int, kind: type) -> DataFrame:
     bits = max(0, int(np.log2(max(1, count) / STRETCH)) + 1)
-    planes = np.random.default_rng(23).normal(size=(ORDERS, bits + 1, dimensions)).astype(np.float32)
+    planes = np.random.default_rng(23).normal(size=(ORDERS, bits + 1, dimensions))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = matrix(b.column("half"), np.float16).astype(np.float32)
+            x = matrix(b.column("vector"), kind)
             for order in range(ORDERS):
                 at = x @ planes[order].T
                 code = ((at[:, :-1] > 0) << np.arange(bits)).sum(1)
-                yield pa.RecordBatch.from_arrays([b.column("node"), b.column("half"), pa.array(np.full(len(x), order)), pa.array(code.astype(np.int64)), pa.array(at[:, -1].astype(np.float64))], ["node", "half", "order", "code", "at"])
+                yield pa.RecordBatch.from_arrays([b.column("node"), b.column("vector"), pa.array(np.full(len(x), order)), pa.array(code.astype(np.int64)), pa.array(at[:, -1])], ["node", "vector", "order", "code", "at"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            node, x = b.column("node").to_numpy(), matrix(b.column("half"), np.float16).astype(np.float32)
+            node, x = b.column("node").to_numpy(), matrix(b.column("vector"), kind)
             for i in range(0, len(node), STRETCH):
                 i = max(0, min(i, len(node) - STRETCH))
                 part, d = node[i : i + STRETCH], distances(x[i : i + STRETCH])
@@ -71,19 +73,19 @@ def first_neighbours(vectors: DataFrame, count: int, dimensions: int) -> DataFra
                     best = np.argpartition(d, k - 1, axis=1)[:, :k]
                     yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part, k)), pa.array(part[best].ravel()), pa.array(np.take_along_axis(d, best, 1).ravel())], ["node", "near", "far"])
 
-    ordered = vectors.select("node", "half").mapInArrow(placed, "node long, half binary, order long, code long, at double")
+    ordered = vectors.select("node", "vector").mapInArrow(placed, "node long, vector binary, order long, code long, at double")
     ordered = ordered.repartitionByRange("order", "code", "at").sortWithinPartitions("order", "code", "at")
-    return nearest(ordered.mapInArrow(compared, "node long, near long, far float"), "node", DEGREE)
+    return nearest(ordered.mapInArrow(compared, "node long, near long, far double"), "node", DEGREE)
 
 
-def better_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def better_pairs(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:
     """Of each gathered neighbourhood, the pairs nearer than the worst neighbour of their first vector."""
     for b in batches:
         lists = b.column("around")
         at, all_of = lists.offsets.to_numpy(), lists.flatten()
         at = at - at[0]
-        node, worst, half = (all_of.field(i) for i in range(3))
-        node, worst, x = node.to_numpy(), worst.to_numpy(), matrix(half, np.float16).astype(np.float32)
+        node, worst, vector = (all_of.field(i) for i in range(3))
+        node, worst, x = node.to_numpy(), worst.to_numpy(), matrix(vector, kind)
         out = []
         for i, j in zip(at[:-1], at[1:], strict=True):
             d = distances(x[i:j])
@@ -93,16 +95,16 @@ def better_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["node", "near", "far"])
 
 
-def neighbour_graph(vectors: DataFrame, count: int, dimensions: int) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, count: int, dimensions: int, kind: type) -> DataFrame:
     """(node, near, far): each vector's nearest neighbours found, with squared distances."""
-    graph = stored(first_neighbours(vectors, count, dimensions), "graph")
+    graph = stored(first_neighbours(vectors, count, dimensions, kind), "graph")
     for _ in range(MOST_ROUNDS):
-        worst = graph.groupBy("node").agg(F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("far")).cast("float").alias("worst"))
-        member = vectors.select("node", "half").join(worst, "node", "left").select("node", F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst"), "half")
+        worst = graph.groupBy("node").agg(F.when(F.count("*") < DEGREE, F.lit(float("inf"))).otherwise(F.max("far")).alias("worst"))
+        member = vectors.select("node", "vector").join(worst, "node", "left").select("node", F.coalesce("worst", F.lit(float("inf"))).alias("worst"), "vector")
         back = graph.select(F.col("near").alias("centre"), "node", "far").withColumn("_n", F.row_number().over(Window.partitionBy("centre").orderBy("far", "node"))).where(F.col("_n") <= REVERSE)
         around = graph.select(F.col("node").alias("centre"), F.col("near").alias("node")).union(back.select("centre", "node")).distinct()
-        gathered = around.join(member, "node").groupBy("centre").agg(F.collect_list(F.struct("node", "worst", "half")).alias("around"))
-        found = gathered.select("around").mapInArrow(better_pairs, "node long, near long, far float")
+        gathered = around.join(member, "node").groupBy("centre").agg(F.collect_list(F.struct("node", "worst", "vector")).alias("around"))
+        found = gathered.select("around").mapInArrow(partial(better_pairs, kind=kind), "node long, near long, far double")
         better = stored(nearest(graph.union(found), "node", DEGREE), "graph")
         changed = better.join(graph, ["node", "near"], "left_anti").count()
         graph = better
@@ -130,47 +132,46 @@ def nearest_vectors(vectors: DataFrame, every: int, n: int = 10) -> DataFrame:
     rows = usable(vectors)
     sizes = rows.groupBy(F.size("vector").alias("d")).count().orderBy(F.desc("count"), "d").first()
     dimensions = sizes.d if sizes else 1
+    # Single precision holds columns of floats exactly, at half the size.
+    kind = np.float32 if vectors.schema["embedding"].dataType.elementType == FloatType() else np.float64
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = b.column("vector").flatten().to_numpy().reshape(-1, dimensions)
-            half = (x / np.maximum(np.abs(x).max(), 1e-300) if np.abs(x).max() > 1e4 else x).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([b.column("vec_id"), pa.array([v.tobytes() for v in x], pa.binary()), pa.array([v.tobytes() for v in half], pa.binary())], ["vec_id", "full", "half"])
+            x = b.column("vector").flatten().to_numpy().reshape(-1, dimensions).astype(kind)
+            yield pa.RecordBatch.from_arrays([b.column("vec_id"), pa.array([v.tobytes() for v in x], pa.binary())], ["vec_id", "vector"])
 
-    rows = rows.where(F.size("vector") == dimensions).mapInArrow(packed, "vec_id long, full binary, half binary")
-    rows = stored(rows.withColumn("key", F.xxhash64("full")), "vectors")
-    nodes = stored(rows.groupBy("key").agg(F.min("vec_id").alias("node"), F.min("full").alias("full"), F.min("half").alias("half")), "nodes")
+    rows = rows.where(F.size("vector") == dimensions).mapInArrow(packed, "vec_id long, vector binary")
+    rows = stored(rows.withColumn("key", F.xxhash64("vector")), "vectors")
+    nodes = stored(rows.groupBy("key").agg(F.min("vec_id").alias("node"), F.min("vector").alias("vector")), "nodes")
     count = nodes.count()
-    graph = neighbour_graph(nodes, count, dimensions)
+    graph = neighbour_graph(nodes, count, dimensions, kind)
     # Of equal vectors a query can only need the smallest ids; two steps spread a frequent vector over tasks.
     spread = Window.partitionBy("key", F.pmod("vec_id", F.lit(997))).orderBy("vec_id")
     members = rows.select("key", "vec_id").withColumn("_n", F.row_number().over(spread)).where(F.col("_n") <= n + 1)
     members = members.withColumn("_n", F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))).where(F.col("_n") <= n + 1).drop("_n")
     members = stored(members.join(nodes.select("key", "node"), "key").select("node", "vec_id"), "members")
 
-    queries = stored(rows.where(F.col("vec_id") % every == 0).join(nodes.select("key", "node"), "key").select(F.col("vec_id").alias("query_id"), rows.full, rows.half, "node"), "queries")
+    queries = stored(rows.where(F.col("vec_id") % every == 0).join(nodes.select("key", "node"), "key").select(F.col("vec_id").alias("query_id"), rows.vector, "node"), "queries")
     links = stored(graph.select("node", "near").union(graph.select("near", "node")).distinct(), "links")
 
-    def scored(pairs: DataFrame, column: str, kind: type) -> DataFrame:
-        """Distances of (query_id, node) pairs by one of the two stored forms of the vectors."""
-        def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                gap = matrix(b.column("query"), kind).astype(np.float64) - matrix(b.column(column), kind)
-                yield pa.RecordBatch.from_arrays([b.column("query_id"), b.column("node"), pa.array(np.sqrt((gap * gap).sum(1)))], ["query_id", "node", "score"])
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            gap = matrix(b.column("query"), kind) - matrix(b.column("vector"), kind)
+            yield pa.RecordBatch.from_arrays([b.column("query_id"), b.column("node"), pa.array(np.sqrt((gap * gap).sum(1)))], ["query_id", "node", "score"])
 
-        both = pairs.join(queries.select("query_id", F.col(column).alias("query")), "query_id").join(nodes.select("node", column), "node")
-        return both.select("query_id", "query", "node", column).mapInArrow(measured, "query_id long, node long, score double")
+    def scored(pairs: DataFrame) -> DataFrame:
+        """Exact distances of (query_id, node) pairs."""
+        both = pairs.join(queries.select("query_id", F.col("vector").alias("query")), "query_id").join(nodes.select("node", "vector"), "node")
+        return both.select("query_id", "query", "node", "vector").mapInArrow(measured, "query_id long, node long, score double")
 
     by_score = Window.partitionBy("query_id").orderBy("score", "node")
-    seen = stored(scored(queries.select("query_id", "node"), "half", np.float16).withColumn("extended", F.lit(False)), "seen")
+    seen = stored(scored(queries.select("query_id", "node")).withColumn("extended", F.lit(False)), "seen")
     for _ in range(HOPS):
         turn = Window.partitionBy("query_id", "extended").orderBy("score", "node")
         chosen = seen.withColumn("now", ~F.col("extended") & (F.row_number().over(turn) <= EXTENDED))
         new = chosen.where("now").select("query_id", "node").join(links, "node").select("query_id", F.col("near").alias("node")).distinct().join(seen.select("query_id", "node"), ["query_id", "node"], "left_anti")
-        seen = chosen.select("query_id", "node", "score", (F.col("extended") | F.col("now")).alias("extended")).union(scored(new, "half", np.float16).withColumn("extended", F.lit(False)))
+        seen = chosen.select("query_id", "node", "score", (F.col("extended") | F.col("now")).alias("extended")).union(scored(new).withColumn("extended", F.lit(False)))
         seen = stored(seen.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= REMEMBERED).drop("_n"), "seen")
-    best = seen.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= 2 * n + 20)
-    found = scored(best.select("query_id", "node"), "full", np.float64)
-    found = found.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= n + 1).join(members, "node").where("vec_id != query_id")
+    found = seen.withColumn("_n", F.row_number().over(by_score)).where(F.col("_n") <= n + 1).join(members, "node").where("vec_id != query_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= n).select("query_id", "rank", "vec_id", "score")

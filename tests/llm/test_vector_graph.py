@@ -41,3 +41,13 @@ def test_recall(spark):
         d[q] = np.inf
         hits += len(set(np.argsort(d)[:10].tolist()) & {i for a, _, i, _ in got if a == q})
     assert hits >= 0.9 * 400
+
+
+def test_outliers_and_close_copies(spark):
+    g = np.random.default_rng(3)
+    rows = [(i, np.float32(g.normal(size=8)).tolist()) for i in range(60)]
+    rows += [(i, np.float32(rows[0][1] + g.normal(size=8) * 1e-5).tolist()) for i in range(60, 160)]
+    rows += [(i, np.float32(g.normal(size=8) * 1e-12).tolist()) for i in range(160, 200)] + [(201, [1e30] + [0.0] * 7)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got, want = ({(q, k, i) for q, k, i, _ in x} for x in (found(nearest_vectors(frame, every=5)), expected(rows, 5)))
+    assert got == want
