@@ -45,6 +45,14 @@ def test_licenses(spark):
     assert sorted(((x.doc_id, x.license) for x in got), key=str) == sorted(((d, n) for d, _, n in docs if n), key=str)
 
 
+def test_sibling_licenses_and_identifier_lines(spark):
+    gnu = "redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version. More"
+    docs = [(1, gnu.format("Affero ")), (2, gnu.format("")), (3, gnu.format("Affero ") + "\n" + gnu.format("")), (4, "// SPDX-License-Identifier: MIT\nint x;"),
+            (5, "# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR EPL-2.0 */"), (6, "Licensed under CC BY-ND 4.0.")]
+    got = sorted((x.doc_id, x.license) for x in scan_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert got == [(1, "AGPL-3.0"), (2, "GPL-3.0"), (3, "AGPL-3.0"), (3, "GPL-3.0"), (4, "MIT"), (5, "EPL-2.0"), (5, "GPL-2.0"), (6, "CC-BY-ND-4.0")]
+
+
 def fair_targets(sizes):
     weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, (s or "").encode())))}
     left, full = 1.5 * sum(sizes.values()), {}
