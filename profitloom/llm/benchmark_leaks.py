@@ -1,10 +1,10 @@
 """Benchmark items inside documents: MinHash containment search with exact verification.
 
 A short item inside a long document hardly changes the document's own MinHash,
-so the search compares the other way round. Each item keeps its smallest shingle hashes, as many as its size allows to be missing
-and one more. A document that contains enough of the item holds at least one of
-them, however long it is. Candidates are then verified by the exact share of the
-item's shingles.
+so the search compares the other way round. Each item keeps its smallest shingle
+hashes, as many as its size allows to be missing and one more. A document that
+contains enough of the item holds at least one of them, however long it is.
+Candidates are then verified by the exact share of the item's shingles.
 """
 
 from __future__ import annotations
