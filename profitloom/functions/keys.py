@@ -6,18 +6,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A clientId whose value is a number; within a text, the quotes around the name would be escaped.
+CLIENT_NUMBER = r'(?<!\\)"clientId"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def client_ref(details: Column) -> Column:
     """Top-level ``clientId`` of the JSON client details, as text.
 
-    A JSON string gives its content and a whole number its digits; a number with
-    a fraction or exponent is written as Spark writes a double. The field name
-    is case-sensitive and nested fields do not count. A JSON null, a missing
+    A JSON string gives its content and a number its text as written. The field
+    name is case-sensitive and nested fields do not count. A JSON null, a missing
     field, NULL or text that is not one valid JSON object give NULL.
     """
-    return F.when(json_is_object(details), F.from_json(details, "clientId string", STRICT_JSON)["clientId"])
+    value = F.from_json(details, "clientId string", STRICT_JSON)["clientId"]
+    # The parser writes a number with a fraction or exponent anew (1e3 as 1000.0), so its own text is looked up.
+    written = F.filter(F.regexp_extract_all(details, F.lit(CLIENT_NUMBER), 1), lambda n: n.cast("double") == value.try_cast("double"))
+    own = F.when(value.rlike(r"^-?[0-9.]+(E-?[0-9]+)?$") & value.contains("."), F.get(written, F.size(written) - 1))
+    return F.when(json_is_object(details), F.coalesce(own, value))
 
 
 def json_is_object(details: Column) -> Column:

@@ -17,14 +17,6 @@ LEDGER = "decimal(38,12)"
 CENTS = "decimal(38,2)"
 
 
-def zero(typ: str = MONEY) -> Column:
-    return F.lit(0).cast(typ)
-
-
-def null(typ: str) -> Column:
-    return F.lit(None).cast(typ)
-
-
 def z(c: Column, typ: str = MONEY) -> Column:
     """NULL as 0, keeping the operand's decimal type narrow."""
     return F.coalesce(c, F.lit(0).cast(typ))
@@ -38,17 +30,3 @@ def u(c: Column, typ: str = RATE) -> Column:
 def d2(c: Column) -> Column:
     """Round to cents, half away from zero (Spark's ``round`` on decimals is HALF_UP)."""
     return F.round(c, 2)
-
-
-def ledger(c: Column) -> Column:
-    return c.cast(LEDGER)
-
-
-def cents(c: Column) -> Column:
-    """Round to cents half away from zero and type as decimal(38,2)."""
-    return F.round(c, 2).cast(CENTS)
-
-
-def amount_as_money(c: Column) -> Column:
-    """A double amount as the decimal value of its shortest decimal form."""
-    return c.cast(LEDGER)

@@ -1,11 +1,10 @@
-"""Loading the fact: high-water mark, incremental batch, keyed upsert, drift check, publishing.
-
-A target table is a folder of immutable Parquet snapshots. Each load writes a
-complete new snapshot ``snapshot=<millis>-<run id>`` next to the previous ones;
-Spark's output committer writes ``_SUCCESS`` only after every file is in
-place, and readers take the newest snapshot that has it. So a load publishes
-atomically, a failed or stopped load leaves the target as it was, and a load
-may read the snapshot it replaces.
+"""Parts of a load: high-water mark, incremental batch, keyed upsert, drift check, snapshots.
+
+Small tables that are always rewritten whole are folders of snapshots. Each run
+writes a complete new one, ``snapshot=<millis>-<run id>``, next to the previous
+ones; Spark's output committer writes ``_SUCCESS`` only after every file is in
+place, and readers take the newest snapshot that has it. The fact itself is
+kept by ``operators.targets``.
 """
 
 from __future__ import annotations
@@ -54,10 +53,6 @@ def published_snapshot(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/{max(names)}"
 
 
-def target_exists(spark: SparkSession, target: str) -> bool:
-    return published_snapshot(spark, target) is not None
-
-
 def read_target(spark: SparkSession, target: str) -> DataFrame | None:
     """The published content of ``target``, or None when it does not exist."""
     snap = published_snapshot(spark, target)
@@ -140,13 +135,3 @@ def check_no_drift(target: StructType, batch: StructType) -> None:
     if diffs:
         detail = "; ".join(f"{n}: target {t or 'absent'}, batch {b or 'absent'}" for n, t, b in diffs)
         raise SchemaDriftError(f"batch columns differ from the target: {detail}")
-
-
-def checked_upsert(spark: SparkSession, target: str, batch: DataFrame, key: str = "txn_key",
-                   run_id: str | None = None) -> str:
-    """Refuse a drifting batch, else upsert it into ``target`` and publish a new snapshot."""
-    current = read_target(spark, target)
-    if current is None:
-        return publish(batch, target, run_id)
-    check_no_drift(current.schema, batch.schema)
-    return publish(keyed_upsert(current, batch, key), target, run_id)

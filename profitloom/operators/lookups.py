@@ -293,3 +293,31 @@ def time_keys(txns: DataFrame, times: DataFrame) -> DataFrame:
 def profile_lookup(txns: DataFrame, wallets: DataFrame, profiles: DataFrame) -> DataFrame:
     rows = txns.select("id", "walletdetailsid")
     return resolve_profile(resolve_wallet(rows, wallets), profiles).select("id", "wallet_key", "profile_key")
+
+
+def profile_drift(txns: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Transactions whose wallet had another profile at the time than its current version has.
+
+    Each current version is first paired with all versions of its wallet, which
+    is as small as the wallet table. Transactions meet the pairs with differing
+    profiles that were valid at their time, unless a version with the current
+    profile was valid as well.
+    """
+    profile = ["profileid", "partnerid"]
+    current = wallets.where("currentflag").select("walletid", F.col("id").alias("wallet_key"), *profile)
+    past = wallets.select(
+        "walletid", F.col("id").alias("past_wallet_key"), *[F.col(c).alias(f"past_{c}") for c in profile],
+        "validfrom_local", "validto_local")
+    same = (F.col("profileid") == F.col("past_profileid")) & (F.col("partnerid") == F.col("past_partnerid"))
+    pairs = current.join(past, "walletid").withColumn("same", same)
+    at = F.col("transaction_createdat_local")
+    rows = txns.select(F.col("id").alias("txn_key"), "walletdetailsid", at)
+    drifted = rows.join(pairs.where(~F.col("same")), (
+        (F.col("walletdetailsid") == F.col("walletid")) & (F.col("validfrom_local") <= at)
+        & (F.col("validto_local").isNull() | (at <= F.col("validto_local")))), "inner").drop(
+        "walletid", "validfrom_local", "validto_local", "same")
+    kept = pairs.where("same").select(
+        F.col("wallet_key").alias("_kept"), F.col("validfrom_local").alias("_from"), F.col("validto_local").alias("_to"))
+    unchanged = (F.col("wallet_key") == F.col("_kept")) & (F.col("_from") <= at) & (F.col("_to").isNull() | (at <= F.col("_to")))
+    return drifted.join(kept, unchanged, "left_anti").drop("walletdetailsid").distinct().select(
+        "txn_key", "transaction_createdat_local", "wallet_key", *profile, "past_wallet_key", *[f"past_{c}" for c in profile])

@@ -34,6 +34,14 @@ class ContractError(ValueError):
     """A DataFrame does not match the declared output contract."""
 
 
+class ConstraintError(ValueError):
+    """A fact breaks its declared constraints; ``violations`` counts them by kind."""
+
+    def __init__(self, violations: dict[str, int]):
+        super().__init__(", ".join(f"{kind}: {n}" for kind, n in violations.items()))
+        self.violations = violations
+
+
 def conform(df: DataFrame, schema: list[tuple[str, str]], not_null: tuple[str, ...] = ("id",)) -> DataFrame:
     """Require exactly the declared columns and types; emit them in declared order.
 
@@ -136,3 +144,45 @@ def quality_report(fact: DataFrame, tables: SourceTables) -> DataFrame:
         "check_name", "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations")
     )
     return id_rows.unionByName(key_rows)
+
+
+def violation_counts(fact: DataFrame, tables: SourceTables) -> dict[str, int]:
+    """How often the fact breaks its constraints: ``not_null`` and ``unique`` ids, and ``foreign_key`` values."""
+    report = quality_report(fact, tables).where(F.col("check_name") != "many_to_one")
+    return {r.check_name: r.n for r in report.groupBy("check_name").agg(F.sum("violations").alias("n")).collect()}
+
+
+def require_valid(fact: DataFrame, tables: SourceTables) -> None:
+    """Raise ConstraintError if any id is NULL or repeated or any foreign key lacks its parent row."""
+    counts = violation_counts(fact, tables)
+    if any(counts.values()):
+        raise ConstraintError(counts)
+
+
+def audit(fact: DataFrame, tables: SourceTables) -> DataFrame:
+    """The transactions whose stored fact rows break a constraint, and those without any row.
+
+    One row per (check, column, transaction) with the number of its rows concerned.
+    Orphan values are found on the distinct key values first, so that only those
+    few meet the rows of the fact again.
+    """
+    def findings(rows: DataFrame, check: str, column: str) -> DataFrame:
+        return rows.select(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), "txn_key")
+
+    repeated = fact.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).count().where("count > 1")
+    orphans = orphan_keys(fact_key_usage(fact), parent_key_counts(tables)).select("column_name", "key_value")
+    keys = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c, _, _ in FOREIGN_KEYS
+    ]))
+    held = fact.select("txn_key", keys.alias("k")).select("txn_key", "k.*").join(orphans, ["column_name", "key_value"], "left_semi")
+    broken = (
+        findings(fact.where(F.col("id").isNull()), "not_null", "id")
+        .unionByName(findings(fact.join(repeated, F.col("id") == F.col("_id"), "left_semi"), "unique", "id"))
+        .unionByName(held.select(F.lit("foreign_key").alias("check_name"), "column_name", "txn_key"))
+        .groupBy("check_name", "column_name", "txn_key")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+    loaded = fact.select(F.col("txn_key").alias("_loaded")).distinct()
+    ids = tables.txns.select(F.col("id").alias("txn_key")).distinct()
+    missing = ids.join(loaded, F.col("txn_key") == F.col("_loaded"), "left_anti")
+    return broken.unionByName(findings(missing, "missing", "txn_key").withColumn("row_count", F.lit(0).cast("bigint")))

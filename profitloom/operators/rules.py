@@ -1,11 +1,11 @@
 """Cost and revenue rules and the two ledgers they form.
 
-Every billable transaction of a priced type is read once and enriched with the
-lookups its rules need:
+Every billable transaction of a priced type is enriched with the lookups its
+rules need:
 
 * fee details - bank transfer items with their parent payment for bank payments,
   disbursement lines for business deposits and payroll - through one keyed left
-  join, so only those rows are shuffled and all others bypass it;
+  join of these three types alone; the rows of all other types don't enter it;
 * scheme fees and processor prices, fixed-size rate cards, by broadcast.
 
 Each rule then derives its measures from the same enriched rows, and a ledger
@@ -75,6 +75,13 @@ REVENUE_COLUMNS = [
 
 HALF = Decimal("0.5")
 
+# Types whose fees come with details of their own: bank items, or disbursement lines.
+DETAILED_TYPES = [SEND_BANK_PAYMENT, SEND_SME_DEPOSIT, SEND_SME_PAYROLL_DEPOSIT]
+DETAIL_COLUMNS = {
+    "corepayfees": MONEY, "bank_fee": MONEY, "payout_discount": MONEY, "payout_vat": RATE, "efee": MONEY,
+    "tfee": MONEY, "ediscount": MONEY, "tdiscount": MONEY, "evat": RATE, "tvat": RATE,
+}
+
 
 def _fee_details(tables: SourceTables) -> DataFrame:
     """Bank items (keyed 'B|' + details id) and payout lines (keyed 'D|' + reference) as one lookup."""
@@ -100,29 +107,24 @@ def priced_rows(
 ) -> DataFrame:
     """Billable transactions of the priced types with every lookup the fee rules use."""
     types = types or PRICED_TYPES
-    txns = tables.txns.where(is_billable() & F.col("txntype").isin(types))
+    txns = tables.txns.where(is_billable())
     rows = txns.select(
         *[c for c in TXN_COLUMN_NAMES if c != "clientdetails"],
         F.sha2(F.col("clientdetails"), 256).alias("clientdetails_sha256"),
-        F.when(F.col("txntype") == SEND_BANK_PAYMENT, F.concat(F.lit("B|"), F.col("txndetailsid")))
-        .when(
-            F.col("txntype").isin(SEND_SME_DEPOSIT, SEND_SME_PAYROLL_DEPOSIT),
-            F.concat(F.lit("D|"), F.col("transactionreference")),
-        )
-        .alias("detail_key"),
     )
-    needs_details = any(t in types for t in (SEND_BANK_PAYMENT, SEND_SME_DEPOSIT, SEND_SME_PAYROLL_DEPOSIT))
-    if needs_details:
-        rows = left_lookup(rows, _fee_details(tables), [("detail_key", "fd_key")])
-    else:
-        rows = rows.select(
-            "*",
-            *[F.lit(None).cast(t).alias(c) for c, t in [
-                ("fd_key", "string"), ("corepayfees", MONEY), ("bank_fee", MONEY), ("payout_discount", MONEY),
-                ("payout_vat", RATE), ("efee", MONEY), ("tfee", MONEY), ("ediscount", MONEY),
-                ("tdiscount", MONEY), ("evat", RATE), ("tvat", RATE),
-            ]],
+    plain = [t for t in types if t not in DETAILED_TYPES]
+    detailed = [t for t in types if t in DETAILED_TYPES]
+    parts = []
+    if plain:
+        parts.append(rows.where(F.col("txntype").isin(plain)))
+    if detailed:
+        key = F.when(F.col("txntype") == SEND_BANK_PAYMENT, F.concat(F.lit("B|"), F.col("txndetailsid"))).otherwise(
+            F.concat(F.lit("D|"), F.col("transactionreference"))
         )
+        keyed = rows.where(F.col("txntype").isin(detailed)).withColumn("detail_key", key)
+        parts.append(left_lookup(keyed, _fee_details(tables), [("detail_key", "fd_key")]).drop("detail_key", "fd_key"))
+    missing = [] if detailed else [F.lit(None).cast(t).alias(c) for c, t in DETAIL_COLUMNS.items()]
+    rows = parts[0].select("*", *missing) if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
     fees = tables.scheme_fees.select(
         F.col("transactiontype").alias("f_type"),
         F.col("transactiondomain").alias("f_domain"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.identity import DEFAULT_RUN_TS, ts_literal
 from ..functions.keys import client_ref, json_is_object
 from ..functions.money import MONEY
+from ..operators import lookups
 from ..operators.filters import (
     COST_RULE_TYPES,
     SEND_BANK_PAYMENT,
@@ -26,7 +27,8 @@ from ..operators.filters import (
 from ..operators.rules import ROW_IDENTITY, cost_ledger_rows, priced_rows, revenue_ledger_rows
 from ..operators.skew import left_lookup
 from ..sources.fee_text import parse_decimal_text
-from ..sources.tables import TXN_COLUMN_NAMES, SourceTables
+from ..sources.tables import TXN_COLUMN_NAMES, WALLETS, SourceTables
+from .corrections import late_rows, ledger_changes
 from .fact import build_fact
 
 RunTs = str | datetime
@@ -301,3 +303,14 @@ def lookup_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:] + [employee]:
         out = out.unionByName(p)
     return out
+
+
+def profile_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose wallet's current profile was not its profile at transaction time."""
+    tables = SourceTables(spark, source_dir)
+    return lookups.profile_drift(tables.txns, tables.raw(WALLETS))
+
+
+def ledger_history_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transactions whose ledger rows change through later deliveries of bank items and disbursement lines."""
+    return ledger_changes(SourceTables(spark, source_dir), late_rows(spark, source_dir))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.money import MONEY
 
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# "\z" is the very end: "$" would let a final newline pass.
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Text-typed fee columns per table.
 TEXT_FEE_COLUMNS: dict[str, list[str]] = {

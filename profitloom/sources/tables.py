@@ -1,7 +1,7 @@
 """Typed access to the twelve raw tables the fact build reads.
 
-Each table is read from ``<source_dir>/<name>.parquet``. Only the columns the
-fact build needs are declared; extra columns are tolerated. Declared columns
+Each table is read from ``<source_dir>/<name>.parquet``, or by its name in the
+catalog (``catalog_tables``). Only the columns the fact build needs are declared; extra columns are tolerated. Declared columns
 are cast to their declared types so that every downstream rule works on the
 same types whatever the upstream writer chose (a cast to the same type is a
 no-op in the optimized plan, so the Parquet scan keeps its pushed filters).
@@ -155,33 +155,27 @@ class SourceTables:
     """
 
     spark: SparkSession
-    source_dir: str
+    source_dir: str | None
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
+    def stored(self, name: str) -> DataFrame:
+        """The table as it was given or stored."""
+        given = self.overrides.get(name)
+        return read_raw(self.spark, self.source_dir, name) if given is None else given
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            raw = self.overrides.get(name)
-            if raw is None:
-                raw = read_raw(self.spark, self.source_dir, name)
-            self._cache[name] = conform_source(raw, name)
+            self._cache[name] = conform_source(self.stored(name), name)
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:
         """The table with all its stored columns (declared ones typed)."""
-        raw = self.overrides.get(name)
-        if raw is None:
-            raw = read_raw(self.spark, self.source_dir, name)
-        return conform_source(raw, name, keep_extra=True)
+        return conform_source(self.stored(name), name, keep_extra=True)
 
     def with_table(self, name: str, df: DataFrame) -> "SourceTables":
         return SourceTables(self.spark, self.source_dir, {**self.overrides, name: df})
 
-    def check_all(self) -> None:
-        """Fail fast when any source misses a required column."""
-        for name in SOURCE_NAMES:
-            self.table(name)
-
     @property
     def txns(self) -> DataFrame:
         return self.table(TXN)
@@ -246,12 +240,25 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def catalog_tables(spark: SparkSession, databases: dict[str, str]) -> SourceTables:
+    """The sources as tables of the catalog; ``databases`` says which database holds each of them.
+
+    Fails if the catalog lacks a table or a table lacks a required column.
+    """
+    named = {name: spark.table(f"{databases[name]}.{name}") for name in SOURCE_NAMES}
+    return checked(SourceTables(spark, None, named))
+
+
 def require_sources(spark: SparkSession, source_dir: str) -> SourceTables:
     """Open the sources and stop with an error naming any absent required column."""
-    tables = SourceTables(spark, source_dir)
+    return checked(SourceTables(spark, source_dir))
+
+
+def checked(tables: SourceTables) -> SourceTables:
+    """The same tables, or an error naming every absent required column."""
     problems = []
     for name in SOURCE_NAMES:
-        missing = missing_columns(read_raw(spark, source_dir, name), name)
+        missing = missing_columns(tables.stored(name), name)
         if missing:
             problems.append(f"{name}: {', '.join(missing)}")
     if problems:

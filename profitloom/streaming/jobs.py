@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.identity import DEFAULT_RUN_TS, new_run_id
 from ..operators import load as L
 from ..operators.filters import is_billable
-from ..operators.quality import conform
-from ..plans.fact import FACT_SCHEMA, build_fact
+from ..operators.targets import PartitionedFolder
+from ..plans.loads import fact_rows
 from ..sources.tables import TXN, TXN_COLUMN_NAMES, SourceTables
 from .feed import stream_home, txn_stream
 
@@ -124,12 +124,12 @@ def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None
     replayed batch rewrites the same files). The keys to recompute are the ids
     in the batch and every seen id sharing a details id with the batch; their
     fact rows are rebuilt from all seen rows and replace the old ones by
-    ``txn_key``. ``loaddate`` tells when the micro-batch that wrote a row ran;
+    ``txn_key``, in the creation days that hold any of them. ``loaddate`` tells when the micro-batch that wrote a row ran;
     ``run_ts`` only closes open price periods.
     """
     home = home or stream_home(spark, f"fact_upsert-{new_run_id()}")
     seen_dir = os.path.join(home, "seen")
-    target = os.path.join(home, "fact")
+    fact = PartitionedFolder(spark, os.path.join(home, "fact"))
     static = SourceTables(spark, source_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -142,13 +142,12 @@ def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None
         ).distinct()
         affected = seen.join(ids, F.col("id") == F.col("_id"), "left_semi")
         tables = static.with_table(TXN, seen)
-        fresh = conform(build_fact(tables, run_ts, txns=affected, loaded_at=batch_time(spark, os.path.join(home, "batch_times"), batch_id)), FACT_SCHEMA)
-        current = L.read_target(spark, target)
-        if current is None:
-            L.publish(fresh, target, f"batch{batch_id:012d}")
+        started = batch_time(spark, os.path.join(home, "batch_times"), batch_id)
+        fresh = fact_rows(tables, run_ts, new_run_id(), txns=affected, loaded_at=started)
+        if fact.exists():
+            fact.refresh(fresh)
         else:
-            L.check_no_drift(current.schema, fresh.schema)
-            L.publish(L.keyed_upsert(current, fresh), target, f"batch{batch_id:012d}")
+            fact.replace(fresh)
 
     query = (
         txn_stream(spark, source_dir)
@@ -158,4 +157,4 @@ def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None
         .start()
     )
     _run_to_end(query)
-    return L.read_target(spark, target)
+    return fact.read()

@@ -9,6 +9,11 @@ CASES = [
     ('{"clientId":"5"}', True, "5"),
     (' {"a": {"clientId": 1}, "clientId": 7} ', True, "7"),
     ('{"clientId":12345678901234567890123}', True, "12345678901234567890123"),
+    ('{"clientId":1e3}', True, "1e3"),
+    ('{"clientId": -1.50, "a": 2}', True, "-1.50"),
+    ('{"a": {"clientId": 2.5}, "clientId": 1.50}', True, "1.50"),
+    ('{"clientId": 1.5, "a": "\\"clientId\\": 1.50"}', True, "1.5"),
+    ('{"clientId":"1000.0"}', True, "1000.0"),
     ('{"clientId":null}', True, None),
     ('{"ClientId":"5"}', True, None),
     ("{}", True, None),
