@@ -12,9 +12,11 @@ from .frames import table
 from .license_scan import scan_licenses
 from .main_text import extract_main_text
 from .mixture import mix_sources
+from .packing import pack_documents
 from .quality import grade_quality
 from .repeated_spans import remove_repeated_spans
 from .shingle_join import near_duplicate_groups
+from .token_alignment import align_tokenizers
 from .token_files import token_files
 from .toxicity import toxicity_scores
 from .vector_graph import nearest_vectors
@@ -25,6 +27,17 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of 4096 tokens."""
+    return pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, by counts over all of them."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokenizers(table(spark, folder, "documents"), *files)
+
+
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     """What each document keeps once strings known from earlier documents are cut out."""
     return remove_repeated_spans(table(spark, folder, "documents"))
