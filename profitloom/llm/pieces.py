@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 from .frames import text_bytes
 
-#: Bytes of pieces whose values a worker process remembers.
-REMEMBERED_BYTES = 64 << 20
+#: Memory for the values of pieces that a worker process remembers, and what one piece takes besides its text.
+REMEMBERED_BYTES, PIECE_BYTES = 128 << 20, 300
 UNUSUAL = r"[\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200d}\x{2028}\x{2029}\x{202f}\x{205f}\x{2060}\x{3000}\x{feff}]|<\|"
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -55,13 +55,17 @@ class Memory:
     def __call__(self, texts: pa.Array) -> list:
         texts = texts.to_pylist()
         new = [x for x in texts if x not in self.known]
-        self.bytes += sum(map(len, new))
+        self.bytes += self.size(new)
         if self.bytes > REMEMBERED_BYTES:
             self.known.clear()
-            new, self.bytes = texts, sum(map(len, texts))
+            new, self.bytes = texts, self.size(texts)
         self.known.update(zip(new, self.values(new), strict=True))
         return [self.known[x] for x in texts]
 
+    @staticmethod
+    def size(texts: list[str]) -> int:
+        return sum(map(len, texts)) * 4 + len(texts) * PIECE_BYTES
+
 
 def ids_of(column: pa.Array, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all rows, and the offset of each row; the values of ``memory`` are 32-bit ids as bytes."""
