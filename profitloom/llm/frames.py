@@ -21,8 +21,8 @@ _BASE_INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -94,7 +94,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     before[full] = False
     after[full[1:] - 1] = False
     start, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    return span_hashes(prefix_sums(_LOWER[data]), start, end), np.searchsorted(start, at)
+    return span_hashes(prefix_sums(LOWER[data]), start, end), np.searchsorted(start, at)
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:

@@ -80,7 +80,7 @@ def encoded_pieces(docs: DataFrame, tokenizer_file: str, size: int) -> DataFrame
         for b in batches:
             _, offsets = text_bytes(b.column("text"))
             for i, j in steps(offsets, STEP_BYTES):
-                ids, at = ids_of(b.column("text").slice(i, j - i), memory)
+                ids, at = ids_of(b.column("text").slice(i, j - i), memory, lower=True)
                 ids = np.insert(ids, at[1:], np.uint32(END_ID)).astype("<u4")
                 at = at + np.arange(len(at))
                 n = np.diff(at)

@@ -8,29 +8,43 @@ stays one piece.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from .frames import text_bytes
+from .frames import LOWER, text_bytes
 
 #: Memory for the values of pieces that a worker process remembers, and what one piece takes besides its text.
-REMEMBERED_BYTES, PIECE_BYTES = 128 << 20, 300
+REMEMBERED_BYTES, PIECE_BYTES = 192 << 20, 150
 UNUSUAL = r"[\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200d}\x{2028}\x{2029}\x{202f}\x{205f}\x{2060}\x{3000}\x{feff}]|<\|"
 _WHITE = np.zeros(256, bool)
+_MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_MARK[list(b".,;:!?")] = True
+_LETTER[[*range(65, 91), *range(97, 123)]] = True
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def cut(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Pieces of all rows as codes into their distinct texts, and the first piece of each row."""
+def cut(column: pa.Array, marks: bool = False, lower: bool = False) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Pieces of all rows as codes into their distinct texts, and the first piece of each row.
+
+    With ``marks``, pieces also end before a punctuation mark that follows a
+    letter, where many tokenizers always split. ``lower`` puts A-Z in lower case,
+    for tokenizers that do so anyway.
+    """
     data, at = text_bytes(column)
     begin = np.zeros(len(data) + 1, bool)
     if len(data):
+        whole, data = data, LOWER[data] if lower else data
         begin[1:-1] = (data[1:] == 0x20) & ~_WHITE[data[:-1]]
+        if marks:
+            begin[1:-1] |= _MARK[data[1:]] & _LETTER[data[:-1]]
     for i in np.flatnonzero(pc.match_substring_regex(column.fill_null(""), UNUSUAL).to_numpy(zero_copy_only=False)):
         begin[at[i] : at[i + 1]] = False
+        if lower:  # special tokens are told by their case
+            data[at[i] : at[i + 1]] = whole[at[i] : at[i + 1]]
     begin[at[1:] - 1] = False  # a piece is never a space alone, which has no tokens of its own for some tokenizers
     begin[at] = True
     offsets = np.flatnonzero(begin)
@@ -47,29 +61,28 @@ def spread(flat: np.ndarray, size: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 class Memory:
-    """Values of pieces, each computed when first seen."""
+    """Values of pieces, computed when first seen. Pieces that don't come again for long are forgotten."""
 
     def __init__(self, values: Callable[[list[str]], list]):
-        self.values, self.known, self.bytes = values, {}, 0
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given every core a task already
+        self.values, self.recent, self.earlier, self.bytes = values, {}, {}, 0
 
     def __call__(self, texts: pa.Array) -> list:
-        texts = texts.to_pylist()
-        new = [x for x in texts if x not in self.known]
-        self.bytes += self.size(new)
-        if self.bytes > REMEMBERED_BYTES:
-            self.known.clear()
-            new, self.bytes = texts, self.size(texts)
-        self.known.update(zip(new, self.values(new), strict=True))
-        return [self.known[x] for x in texts]
-
-    @staticmethod
-    def size(texts: list[str]) -> int:
-        return sum(map(len, texts)) * 4 + len(texts) * PIECE_BYTES
-
-
-def ids_of(column: pa.Array, memory: Memory) -> tuple[np.ndarray, np.ndarray]:
+        texts, recent, earlier = texts.to_pylist(), self.recent, self.earlier
+        missing = [x for x in texts if x not in recent]
+        recent.update((x, earlier[x]) for x in missing if x in earlier)
+        new = [x for x in missing if x not in earlier]
+        recent.update(zip(new, self.values(new), strict=True))
+        found = [recent[x] for x in texts]
+        self.bytes += sum(map(len, missing)) * 4 + len(missing) * PIECE_BYTES
+        if self.bytes > REMEMBERED_BYTES // 2:
+            self.recent, self.earlier, self.bytes = {}, recent, 0
+        return found
+
+
+def ids_of(column: pa.Array, memory: Memory, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all rows, and the offset of each row; the values of ``memory`` are 32-bit ids as bytes."""
-    codes, texts, first = cut(column)
+    codes, texts, first = cut(column, marks=True, lower=lower)
     values = memory(texts)
     size = np.fromiter(map(len, values), np.int64, len(values)) // 4
     ids = spread(np.frombuffer(b"".join(values), np.uint32), size, codes)

@@ -49,7 +49,8 @@ def test_plan_stays_small_for_any_corpus():
 def test_pieces_give_the_tokenizers_ids(texts):
     with open(VOCABULARY, encoding="utf-8") as f:
         definition = f.read()
-    ids, at = ids_of(pa.array(texts, pa.string()), _memory(definition))
+    texts = [*texts, "Don't. <|ENDOFTEXT|> <|endoftext|>", "Don't.Stop, I'LL go!"]
+    ids, at = ids_of(pa.array(texts, pa.string()), _memory(definition), lower=True)
     whole = Tokenizer.from_str(definition).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [w.ids for w in whole]
 
