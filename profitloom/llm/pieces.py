@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 
 from .frames import LOWER, text_bytes
 
-#: Memory for the values of pieces that a worker process remembers, and what one piece takes besides its text.
-REMEMBERED_BYTES, PIECE_BYTES = 192 << 20, 150
+#: Memory for the values of pieces that a worker process remembers.
+REMEMBERED_BYTES = 192 << 20
 UNUSUAL = r"[\x0b\x0c\x1c-\x1f\x{85}\x{a0}\x{1680}\x{180e}\x{2000}-\x{200d}\x{2028}\x{2029}\x{202f}\x{205f}\x{2060}\x{3000}\x{feff}]|<\|"
 _WHITE = np.zeros(256, bool)
 _MARK, _LETTER = np.zeros(256, bool), np.zeros(256, bool)
@@ -61,11 +61,15 @@ def spread(flat: np.ndarray, size: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 
 class Memory:
-    """Values of pieces, computed when first seen. Pieces that don't come again for long are forgotten."""
+    """Values of pieces, computed when first seen. Pieces that don't come again for long are forgotten.
 
-    def __init__(self, values: Callable[[list[str]], list]):
+    ``piece_bytes`` is about what one piece takes with its value, besides its text.
+    """
+
+    def __init__(self, values: Callable[[list[str]], list], piece_bytes: int = 150):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has given every core a task already
-        self.values, self.recent, self.earlier, self.bytes = values, {}, {}, 0
+        self.values, self.piece_bytes = values, piece_bytes
+        self.recent, self.earlier, self.bytes = {}, {}, 0
 
     def __call__(self, texts: pa.Array) -> list:
         texts, recent, earlier = texts.to_pylist(), self.recent, self.earlier
@@ -74,7 +78,7 @@ class Memory:
         new = [x for x in missing if x not in earlier]
         recent.update(zip(new, self.values(new), strict=True))
         found = [recent[x] for x in texts]
-        self.bytes += sum(map(len, missing)) * 4 + len(missing) * PIECE_BYTES
+        self.bytes += sum(map(len, missing)) * 4 + len(missing) * self.piece_bytes
         if self.bytes > REMEMBERED_BYTES // 2:
             self.recent, self.earlier, self.bytes = {}, recent, 0
         return found

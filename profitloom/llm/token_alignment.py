@@ -31,7 +31,7 @@ from .frames import steps, stored, text_bytes
 from .pieces import Memory, cut, spread
 
 #: Bytes of text in a chunk of documents.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: Runs that are merged at once.
 FAN_IN = 256
 LOW = np.uint64(0xFFFFFFFF)
@@ -57,7 +57,7 @@ class Aligner:
             self.a_bytes[i] = bytes(byte[c] for c in entry)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-        self.memory = Memory(self.aligned)
+        self.memory = Memory(self.aligned, piece_bytes=500)
 
     @staticmethod
     def _byte_of(alphabet: list[str]) -> dict[str, int]:
