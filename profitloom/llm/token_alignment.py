@@ -31,7 +31,7 @@ from .frames import steps, stored, text_bytes
 from .pieces import Memory, cut, spread
 
 #: Bytes of text in a chunk of documents.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Runs that are merged at once.
 FAN_IN = 256
 LOW = np.uint64(0xFFFFFFFF)
