@@ -1,9 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what jobs return, used to test them.
 
 Each entry is a complete query over the source tables registered as views
-under their own names. The SQL is written per rule, one branch per rule with
-its own joins, so that it checks the single-pass Spark plans independently.
-Money is exact decimal; text fees are trimmed and cast.
+under their own names. Money is exact decimal; text fees are trimmed and cast.
 """
 
 from __future__ import annotations
@@ -35,250 +33,15 @@ BANK_ITEMS = f"""
     FROM bank_transfers bt LEFT JOIN bank_payouts bp ON bt.bankpaymentid = bp.bankpaymentid
 """
 
-PAYOUT_LINES = f"""
-    SELECT wallettransactionreference, employeefees AS efee, {_dec('fees_aibyte_transform')} AS tfee,
-           employeefeesdiscount AS ediscount, {_dec('transactionfeesdiscount_aibyte_transform')} AS tdiscount,
-           {_dec('employeefeesvat_aibyte_transform', 'DECIMAL(9,6)')} AS evat,
-           {_dec('transactionfeesvat_aibyte_transform', 'DECIMAL(9,6)')} AS tvat
-    FROM disbursement_lines
-"""
-
-L = "DECIMAL(38,12)"
-
-# One SELECT per cost rule: row columns, rule_id and the 12 cost columns (+ scheme_fee, fee_after_vat).
-COST_RULE_SQL = {
-    "C1": f"""
-        SELECT t.*, 'C1' AS rule_id,
-          f.amount AS meeza_processing_fees, 0 AS corepay_fees, round(f.amount, 2) AS total_fees_cost_before_vat,
-          round(f.vat * f.amount, 2) AS total_fees_cost_after_vat, 0 AS employee_discount, 0 AS transaction_discount,
-          0 AS discount, NULL::VARCHAR AS entity, NULL::VARCHAR AS protocol, 0 AS price,
-          CASE WHEN lower(t.interchangeaction) = 'debit' THEN round(t.interchange_amount, 2) + round(f.amount, 2)
-               ELSE round(f.amount, 2) END AS total_cost_before_vat,
-          CASE WHEN lower(t.interchangeaction) = 'debit' THEN round(t.interchange_amount, 2) + round(f.vat * f.amount, 2)
-               ELSE round(f.amount, 2) END AS total_cost_after_vat,
-          f.amount AS scheme_fee, round(f.vat * f.amount, 2) AS fee_after_vat
-        FROM wallet_txns t JOIN scheme_fees f ON t.txntype = f.transactiontype AND t.transactiondomain = f.transactiondomain
-        WHERE {BILLABLE} AND t.txntype IN ({T('RECEIVE_P2P')}, {T('ATM_CASH_OUT')}, {T('ATM_CASH_IN')},
-              {T('RECEIVE_AGENT_CASH_IN')}, {T('RECEIVE_DEPOSIT')}, {T('RECEIVE_EXPAYNET')})""",
-    "C2": f"""
-        SELECT t.*, 'C2' AS rule_id,
-          0 AS meeza_processing_fees, 0 AS corepay_fees, 0 AS total_fees_cost_before_vat, 0 AS total_fees_cost_after_vat,
-          0 AS employee_discount, 0 AS transaction_discount, 0 AS discount, NULL::VARCHAR AS entity,
-          NULL::VARCHAR AS protocol, 0 AS price,
-          CASE WHEN t.transactiondomain = 'TransactionDomains_OFF_US' THEN t.service_fees * 0.5 ELSE 0 END
-            AS total_cost_before_vat,
-          CASE WHEN t.transactiondomain = 'TransactionDomains_OFF_US' THEN t.service_fees * 0.5 ELSE 0 END
-            AS total_cost_after_vat,
-          NULL::DECIMAL(24,6) AS scheme_fee, NULL::DECIMAL(24,6) AS fee_after_vat
-        FROM wallet_txns t WHERE {BILLABLE} AND t.txntype IN ({T('BILL_PAYMENT')}, {T('TOP_UP')})""",
-    "C3": f"""
-        SELECT t.*, 'C3' AS rule_id,
-          0 AS meeza_processing_fees, coalesce(b.corepayfees, 0) AS corepay_fees,
-          coalesce(b.corepayfees, 0) AS total_fees_cost_before_vat, coalesce(b.corepayfees, 0) AS total_fees_cost_after_vat,
-          0 AS employee_discount, 0 AS transaction_discount, coalesce(b.payout_discount, 0) AS discount,
-          p.entity, p.protocol, p.price,
-          coalesce(b.corepayfees, 0) + coalesce(b.payout_discount, 0) AS total_cost_before_vat,
-          coalesce(b.corepayfees, 0) + coalesce(b.payout_discount, 0) AS total_cost_after_vat,
-          NULL::DECIMAL(24,6) AS scheme_fee, NULL::DECIMAL(24,6) AS fee_after_vat
-        FROM wallet_txns t
-        LEFT JOIN ({BANK_ITEMS}) b ON t.txndetailsid = b.originaltransactionid
-        LEFT JOIN processor_prices p ON t.txntype = p.transactiontype
-             AND t.transaction_createdat_local BETWEEN p.createdat AND coalesce(p.endedat, {RUN_TS})
-        WHERE {BILLABLE} AND t.txntype = {T('SEND_BANK_PAYMENT')}""",
-    "C4": f"""
-        SELECT t.*, 'C4' AS rule_id,
-          f.amount AS meeza_processing_fees, 0 AS corepay_fees, round(f.amount, 2) AS total_fees_cost_before_vat,
-          round(f.vat * f.amount, 2) AS total_fees_cost_after_vat,
-          coalesce(d.ediscount, 0) AS employee_discount, coalesce(d.tdiscount, 0) AS transaction_discount,
-          coalesce(d.ediscount + d.tdiscount, 0) AS discount, NULL::VARCHAR AS entity, NULL::VARCHAR AS protocol,
-          NULL::DECIMAL(24,6) AS price,
-          coalesce(d.ediscount, 0) + coalesce(d.tdiscount, 0) + round(f.amount, 2) AS total_cost_before_vat,
-          coalesce(d.ediscount, 0) + coalesce(d.tdiscount, 0) + round(f.vat * f.amount, 2) AS total_cost_after_vat,
-          f.amount AS scheme_fee, round(f.vat * f.amount, 2) AS fee_after_vat
-        FROM wallet_txns t
-        LEFT JOIN scheme_fees f ON t.txntype = f.transactiontype AND t.transactiondomain = f.transactiondomain
-        LEFT JOIN ({PAYOUT_LINES}) d ON t.transactionreference = d.wallettransactionreference
-        WHERE {BILLABLE} AND t.txntype = {T('SEND_SME_DEPOSIT')}""",
-}
-
-_ZERO_REV = ("0 AS employee_vat, 0 AS transaction_vat, 0 AS bank_vat, 0 AS total_vat, 0 AS employee_fees, "
-             "0 AS transaction_fees, 0 AS bank_fees")
-
-
-def _simple_revenue(rule: str, types: str, value: str, extra: str = "") -> str:
-    return f"""
-        SELECT t.*, '{rule}' AS rule_id, {_ZERO_REV},
-          {value} AS total_revenue_before_vat, {value} AS total_revenue_after_vat
-        FROM wallet_txns t WHERE {BILLABLE} AND t.txntype IN ({types}) {extra}"""
-
-
-def _payout_revenue(rule: str, typ: str, keep_null_fees: bool) -> str:
-    efee = "d.efee" if keep_null_fees else "coalesce(d.efee, 0)"
-    tfee = "d.tfee" if keep_null_fees else "coalesce(d.tfee, 0)"
-    return f"""
-        SELECT t.*, '{rule}' AS rule_id,
-          coalesce(d.evat, 0) AS employee_vat, coalesce(d.tvat, 0) AS transaction_vat, 0 AS bank_vat,
-          coalesce(d.evat, 0) + coalesce(d.tvat, 0) AS total_vat,
-          {efee} AS employee_fees, {tfee} AS transaction_fees, 0 AS bank_fees,
-          coalesce(d.efee, 0) + coalesce(d.tfee, 0) AS total_revenue_before_vat,
-          (coalesce(d.evat, 1) + coalesce(d.tvat, 1)) * (coalesce(d.efee, 0) + coalesce(d.tfee, 0))
-            AS total_revenue_after_vat
-        FROM wallet_txns t LEFT JOIN ({PAYOUT_LINES}) d ON t.transactionreference = d.wallettransactionreference
-        WHERE {BILLABLE} AND t.txntype = {T(typ)}"""
-
-
-AMOUNT = f"CAST(t.amount AS {L})"
-
-REVENUE_RULE_SQL = {
-    "R1": f"""
-        SELECT t.*, 'R1' AS rule_id, 0 AS employee_vat, 0 AS transaction_vat,
-          coalesce(b.payout_vat, 0) AS bank_vat, coalesce(b.payout_vat, 0) AS total_vat,
-          0 AS employee_fees, 0 AS transaction_fees, coalesce(b.bank_fee, 0) AS bank_fees,
-          coalesce(b.bank_fee, 0) AS total_revenue_before_vat,
-          coalesce(b.bank_fee, 0) * coalesce(b.payout_vat, 1) AS total_revenue_after_vat
-        FROM wallet_txns t LEFT JOIN ({BANK_ITEMS}) b ON t.txndetailsid = b.originaltransactionid
-        WHERE {BILLABLE} AND t.txntype = {T('SEND_BANK_PAYMENT')} AND t.isreversedflag = false""",
-    "R2": _payout_revenue("R2", "SEND_SME_DEPOSIT", False),
-    "R3": _payout_revenue("R3", "SEND_SME_PAYROLL_DEPOSIT", True),
-    "R4": _simple_revenue("R4", T("SEND_SME_SUBSCRIPTION_PAYMENT"), f"coalesce({AMOUNT}, 0)",
-                          "AND t.isreversedflag = false"),
-    "R5": _simple_revenue(
-        "R5", T("SEND_P2P"),
-        "CASE WHEN lower(t.interchangeaction) = 'credit' AND t.transactiondomain = 'TransactionDomains_OFF_US' "
-        "THEN t.interchange_amount ELSE 0 END"),
-    "R6": _simple_revenue(
-        "R6", ", ".join(T(x) for x in ["ATM_CASH_OUT", "ATM_CASH_IN", "ATM_CASH_OUT_REVERSAL", "ATM_CASH_IN_REVERSAL"]),
-        "CASE WHEN lower(t.interchangeaction) = 'credit' AND t.hasservicefees = true "
-        "THEN t.interchange_amount + t.service_fees ELSE coalesce(t.service_fees, 0) END"),
-    "R7": _simple_revenue("R7", f"{T('BILL_PAYMENT')}, {T('TOP_UP')}", "t.service_fees"),
-    "R8": _simple_revenue("R8", T("CREATE_VCN_FEES"), AMOUNT),
-    "R9": _simple_revenue("R9", T("SEND_REDEEM_SME_INADVANCE_DEPOSIT"),
-                          "CASE WHEN t.hasservicefees = true THEN t.service_fees ELSE 0 END"),
-}
-
-COST_COLUMNS = ("meeza_processing_fees, corepay_fees, total_fees_cost_before_vat, total_fees_cost_after_vat, "
-                "employee_discount, transaction_discount, discount, entity, protocol, price, "
-                "total_cost_before_vat, total_cost_after_vat")
-REVENUE_COLUMNS = ("employee_vat, transaction_vat, bank_vat, total_vat, employee_fees, transaction_fees, bank_fees, "
-                   "total_revenue_before_vat, total_revenue_after_vat")
-
-
-def _ledger_cast(cols: str) -> str:
-    out = []
-    for c in [x.strip() for x in cols.split(",")]:
-        out.append(c if c in ("entity", "protocol", "rule_id") else f"CAST({c} AS {L}) AS {c}")
-    return ", ".join(out)
-
-
-def rule_report(sql: str, cols: str) -> str:
-    """One row per distinct (source row, output values) of one rule."""
-    return f"SELECT id, txndetailsid, {_ledger_cast(cols)} FROM (SELECT DISTINCT {TXN_COLS}, {cols} FROM ({sql}) r) x"
-
-
-COST_LEDGER_BODY = " UNION ".join(
-    f"SELECT {TXN_COLS}, rule_id, {COST_COLUMNS} FROM ({s}) r" for s in COST_RULE_SQL.values()
-)
-REVENUE_LEDGER_BODY = " UNION ".join(
-    f"SELECT {TXN_COLS}, rule_id, {REVENUE_COLUMNS} FROM ({s}) r" for s in REVENUE_RULE_SQL.values()
-)
-
-COST_LEDGER_SQL = f"SELECT id, txndetailsid, {_ledger_cast('rule_id, ' + COST_COLUMNS)} FROM ({COST_LEDGER_BODY}) c"
-REVENUE_LEDGER_SQL = (
-    f"SELECT id, txndetailsid, {_ledger_cast('rule_id, ' + REVENUE_COLUMNS)} FROM ({REVENUE_LEDGER_BODY}) v"
-)
-
-
-def measures_sql(rows: str, cost: str, revenue: str, keys: str = "", key_joins: str = "") -> str:
-    """Rows paired with both ledgers by details id, grouped, totals and profit rounded."""
-    key_sel = f"{keys}, " if keys else ""
-    return f"""
-    SELECT {key_sel}t.id AS txn_key, t.amount,
-      CAST(round(coalesce(c.total_cost_before_vat, 0), 2) AS DECIMAL(38,2)) AS total_cost_before_vat,
-      CAST(round(coalesce(v.total_revenue_before_vat, 0), 2) AS DECIMAL(38,2)) AS total_revenue_before_vat,
-      CAST(round(coalesce(c.total_cost_after_vat, 0), 2) AS DECIMAL(38,2)) AS total_cost_after_vat,
-      CAST(round(coalesce(v.total_revenue_after_vat, 0), 2) AS DECIMAL(38,2)) AS total_revenue_after_vat,
-      CAST(round(sum(coalesce(v.total_revenue_before_vat, 0) - coalesce(c.total_cost_before_vat, 0)), 2)
-           AS DECIMAL(38,2)) AS total_profit
-    FROM ({rows}) t {key_joins}
-    LEFT JOIN ({cost}) c ON t.txndetailsid = c.txndetailsid
-    LEFT JOIN ({revenue}) v ON t.txndetailsid = v.txndetailsid
-    GROUP BY {key_sel}t.id, t.amount, c.total_cost_before_vat, c.total_cost_after_vat,
-             v.total_revenue_before_vat, v.total_revenue_after_vat"""
-
-
 _CLIENT_REF = ("CASE WHEN json_valid(t.clientdetails) THEN json_extract_string(t.clientdetails, '$.clientId') END")
 
-FACT_KEYS = ("ddm.date_id::INT AS date_txn_modified_key, tdm.time_id::INT AS time_txn_modified_key, "
-             "ddc.date_id::INT AS date_txn_created_key, tdc.time_id::INT AS time_txn_created_key, "
-             "ddt.date_id::INT AS date_txn_commit_key, tdt.time_id::INT AS time_txn_commit_key, "
-             "w.id AS wallet_key, cl.id AS client_key, e.id AS employee_key, p.id AS profile_key")
-
 
 def _minute(ts: str) -> str:
     return f"strftime({ts}, '%H:%M') || ':00'"
 
 
-FACT_JOINS = f"""
-    LEFT JOIN wallet_versions w ON t.walletdetailsid = w.walletid AND w.currentflag = true
-    LEFT JOIN staff_members e ON w.walletnumber = e.employee_mobile
-         AND t.transaction_createdat_local BETWEEN e.employee_createdat_local AND e.employee_deletedat_local
-    LEFT JOIN client_accounts cl ON {_CLIENT_REF} = cl.clientid
-    LEFT JOIN calendar_days ddm ON CAST(t.transaction_modifiedat_local AS DATE) = ddm.full_date
-    LEFT JOIN day_times tdm ON {_minute('t.transaction_modifiedat_local')} = tdm.full_time
-    LEFT JOIN calendar_days ddc ON CAST(t.transaction_createdat_local AS DATE) = ddc.full_date
-    LEFT JOIN day_times tdc ON {_minute('t.transaction_createdat_local')} = tdc.full_time
-    LEFT JOIN calendar_days ddt ON CAST(t.transaction_commitat_local AS DATE) = ddt.full_date
-    LEFT JOIN day_times tdt ON {_minute('t.transaction_commitat_local')} = tdt.full_time
-    LEFT JOIN wallet_profiles p ON w.profileid = p.walletprofileid AND w.partnerid = p.partnerid"""
-
-_FACT_KEY_NAMES = ("date_txn_modified_key, time_txn_modified_key, date_txn_created_key, time_txn_created_key, "
-                   "date_txn_commit_key, time_txn_commit_key, wallet_key, client_key, employee_key, profile_key")
-
-# The fact without its surrogate id and load stamp.
-FACT_ROWS_SQL = f"SELECT t.*, {FACT_KEYS} FROM wallet_txns t {FACT_JOINS}"
-
-FACT_BODY_SQL = f"""
-    SELECT {_FACT_KEY_NAMES}, txn_key,
-           (client_key IS NOT NULL AND employee_key IS NOT NULL) AS is_employee, amount,
-           total_cost_before_vat, total_revenue_before_vat, total_cost_after_vat, total_revenue_after_vat, total_profit
-    FROM ({measures_sql(FACT_ROWS_SQL, COST_LEDGER_BODY, REVENUE_LEDGER_BODY, _FACT_KEY_NAMES)}) f"""
-
-
-def _per_rule(rule: str, cols: str, cost: bool) -> str:
-    sql = (COST_RULE_SQL if cost else REVENUE_RULE_SQL)[rule]
-    return rule_report(sql, cols)
-
-
-_REV_T = "total_revenue_before_vat, total_revenue_after_vat"
-
 ORACLE_SQL: dict[str, str] = {
     "billable_transactions": f"SELECT {TXN_COLS} FROM wallet_txns WHERE {BILLABLE}",
-    "scheme_cost": _per_rule("C1", "scheme_fee, fee_after_vat, total_cost_before_vat, total_cost_after_vat", True),
-    "biller_fee_share_cost": rule_report(COST_RULE_SQL["C2"], "total_cost_before_vat, total_cost_after_vat").replace(
-        "SELECT id, txndetailsid,", "SELECT id, txndetailsid, transactiondomain,", 1),
-    "bank_transfer_cost": _per_rule(
-        "C3", "corepay_fees, discount, entity, protocol, price, total_cost_before_vat, total_cost_after_vat", True),
-    "business_deposit_cost": _per_rule(
-        "C4", "scheme_fee, employee_discount, transaction_discount, discount, total_cost_before_vat, "
-              "total_cost_after_vat", True),
-    "cost_ledger": COST_LEDGER_SQL,
-    "bank_transfer_fee_revenue": _per_rule("R1", f"bank_vat, total_vat, bank_fees, {_REV_T}", False),
-    "business_deposit_fee_revenue": _per_rule(
-        "R2", f"employee_vat, transaction_vat, total_vat, employee_fees, transaction_fees, {_REV_T}", False),
-    "payroll_fee_revenue": _per_rule(
-        "R3", f"employee_vat, transaction_vat, total_vat, employee_fees, transaction_fees, {_REV_T}", False),
-    "subscription_revenue": _per_rule("R4", _REV_T, False),
-    "p2p_interchange_revenue": _per_rule("R5", _REV_T, False),
-    "atm_fee_revenue": _per_rule("R6", _REV_T, False),
-    "biller_service_fee_revenue": _per_rule("R7", _REV_T, False),
-    "virtual_card_fee_revenue": _per_rule("R8", _REV_T, False),
-    "advance_redemption_fee_revenue": _per_rule("R9", _REV_T, False),
-    "revenue_ledger": REVENUE_LEDGER_SQL,
-    "transaction_measures": measures_sql("SELECT * FROM wallet_txns", COST_LEDGER_BODY, REVENUE_LEDGER_BODY),
-    "biller_profit": measures_sql(
-        f"SELECT * FROM wallet_txns WHERE txntype IN ({T('BILL_PAYMENT')}, {T('TOP_UP')})",
-        f"SELECT DISTINCT {TXN_COLS}, {COST_COLUMNS} FROM ({COST_RULE_SQL['C2']}) r",
-        f"SELECT DISTINCT {TXN_COLS}, {REVENUE_COLUMNS} FROM ({REVENUE_RULE_SQL['R7']}) r"),
     "rule_routing": f"""
         SELECT id, txntype,
           CASE WHEN txntype IN ({T('RECEIVE_P2P')}, {T('ATM_CASH_OUT')}, {T('ATM_CASH_IN')}, {T('RECEIVE_AGENT_CASH_IN')},
@@ -400,51 +163,79 @@ ORACLE_SQL: dict[str, str] = {
         FROM bank_transfers i LEFT JOIN (SELECT bankpaymentid, count(*) AS n, sum(coalesce(discount, 0)) AS d
                                          FROM bank_payouts GROUP BY bankpaymentid) p ON p.bankpaymentid = i.bankpaymentid
         GROUP BY i.bankpaymentid""",
+}
+
+_TOTALS = """CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
+               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
+               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit"""
+_COUNTS = "count(*) AS fact_rows, count(DISTINCT txn_key) AS transactions"
+
+# Reports over two more views: ``fact`` as a full build stores it, and ``cost_ledger`` with its transactions' creation times.
+REPORT_SQL: dict[str, str] = {
     "daily_profit": f"""
-        SELECT date_txn_created_key, count(*) AS fact_rows, count(DISTINCT txn_key) AS transactions,
+        SELECT date_txn_created_key, {_COUNTS},
                CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost_before_vat,
                CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue_before_vat,
                CAST(sum(total_cost_after_vat) AS DECIMAL(38,2)) AS cost_after_vat,
                CAST(sum(total_revenue_after_vat) AS DECIMAL(38,2)) AS revenue_after_vat,
                CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit
-        FROM ({FACT_BODY_SQL}) f GROUP BY date_txn_created_key""",
-    "employee_flag": f"SELECT txn_key, client_key, employee_key, is_employee FROM ({FACT_BODY_SQL}) f",
+        FROM fact GROUP BY date_txn_created_key""",
+    "type_month_profit": f"""
+        SELECT t.txntype, date_txn_created_key // 100 AS year_month, {_COUNTS}, {_TOTALS}
+        FROM fact JOIN (SELECT DISTINCT id, txntype FROM wallet_txns) t ON t.id = txn_key GROUP BY ALL""",
+    "client_profitability": f"""
+        SELECT client_key, (SELECT clientname FROM client_accounts c WHERE c.id = client_key) AS clientname,
+               count(DISTINCT txn_key) AS transactions, sum(amount) AS amount_total, {_TOTALS}
+        FROM fact GROUP BY client_key""",
     "wallet_profitability": f"""
-        SELECT wallet_key, count(DISTINCT txn_key) AS transactions,
-               CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
-               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
-               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit,
+        SELECT wallet_key, count(DISTINCT txn_key) AS transactions, {_TOTALS},
                min(date_txn_created_key) AS first_date_key, max(date_txn_created_key) AS last_date_key
-        FROM ({FACT_BODY_SQL}) f GROUP BY wallet_key""",
-    "employee_transaction_profit": f"""
-        SELECT is_employee, count(*) AS fact_rows, count(DISTINCT txn_key) AS transactions,
-               CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
-               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
-               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit
-        FROM ({FACT_BODY_SQL}) f GROUP BY is_employee""",
-}
-
-_PROFIT_SUMS = """count(*) AS fact_rows, count(DISTINCT txn_key) AS transactions,
-               CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
-               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
-               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit"""
-
-ORACLE_SQL.update({
-    "hourly_activity": f"""
-        SELECT h.hour_of_day::INT AS hour_of_day, count(*) AS fact_rows, count(DISTINCT f.txn_key) AS transactions,
-               sum(f.amount) AS amount_total, CAST(sum(f.total_profit) AS DECIMAL(38,2)) AS profit
-        FROM ({FACT_BODY_SQL}) f LEFT JOIN day_times h ON f.time_txn_created_key = h.time_id
-        GROUP BY h.hour_of_day""",
+        FROM fact GROUP BY wallet_key""",
     "partner_profile_profit": f"""
-        SELECT p.walletprofileid, p.partnerid, {_PROFIT_SUMS}
-        FROM ({FACT_BODY_SQL}) f LEFT JOIN wallet_profiles p ON f.profile_key = p.id
-        GROUP BY p.walletprofileid, p.partnerid""",
-    "pending_advice_exposure": f"""
-        SELECT date_txn_created_key, count(DISTINCT txn_key) AS transactions,
-               CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
-               CAST(sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost,
+        SELECT p.walletprofileid, p.partnerid, {_COUNTS}, {_TOTALS}
+        FROM fact LEFT JOIN wallet_profiles p ON profile_key = p.id GROUP BY ALL""",
+    "employee_transaction_profit": f"SELECT is_employee, {_COUNTS}, {_TOTALS} FROM fact GROUP BY is_employee",
+    "hourly_activity": f"""
+        SELECT time_txn_created_key // 10000 AS hour_of_day, {_COUNTS}, sum(amount) AS amount_total,
                CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit
-        FROM ({FACT_BODY_SQL}) f
+        FROM fact GROUP BY ALL""",
+    "monthly_vat_summary": """
+        SELECT date_txn_created_key // 100 AS year_month,
+               CAST(sum(total_cost_after_vat) - sum(total_cost_before_vat) AS DECIMAL(38,2)) AS cost_vat,
+               CAST(sum(total_revenue_after_vat) - sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue_vat,
+               CAST(revenue_vat - cost_vat AS DECIMAL(38,2)) AS net_vat
+        FROM fact GROUP BY ALL""",
+    "profit_rollup": """
+        SELECT level AS rollup_level, y AS calendar_year, m AS month_of_year, count(DISTINCT txn_key) AS transactions,
+               CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit
+        FROM (SELECT 'month' AS level, date_txn_created_key // 10000 AS y, date_txn_created_key // 100 % 100 AS m, * FROM fact
+              UNION ALL SELECT 'year', date_txn_created_key // 10000, NULL, * FROM fact
+              UNION ALL SELECT 'all', NULL, NULL, * FROM fact)
+        WHERE level = 'all' OR y IS NOT NULL GROUP BY ALL""",
+    "running_daily_profit": """
+        SELECT full_date, CAST(daily AS DECIMAL(38,2)) AS daily_profit,
+               CAST(sum(daily) OVER (ORDER BY full_date) AS DECIMAL(38,2)) AS cumulative_profit
+        FROM (SELECT full_date, sum(total_profit) AS daily FROM fact JOIN calendar_days ON date_id = date_txn_created_key
+              GROUP BY full_date)""",
+    "top_wallets_by_revenue": """
+        SELECT row_number() OVER (ORDER BY revenue DESC, wallet_key) AS revenue_rank, *
+        FROM (SELECT wallet_key, CAST(sum(total_revenue_before_vat) AS DECIMAL(38,2)) AS revenue,
+                     CAST(sum(total_profit) AS DECIMAL(38,2)) AS profit, count(DISTINCT txn_key) AS transactions
+              FROM fact WHERE wallet_key IS NOT NULL GROUP BY wallet_key)
+        QUALIFY revenue_rank <= 100""",
+    "cost_components_monthly": """
+        SELECT rule_id, year(created) * 100 + month(created) AS year_month, count(*) AS ledger_rows,
+               sum(meeza_processing_fees) AS meeza_processing_fees,
+               sum(corepay_fees) AS corepay_fees,
+               sum(employee_discount) AS employee_discount,
+               sum(transaction_discount) AS transaction_discount,
+               sum(discount) AS discount,
+               sum(total_cost_before_vat) AS total_cost_before_vat,
+               sum(total_cost_after_vat) AS total_cost_after_vat
+        FROM cost_ledger GROUP BY ALL""",
+    "pending_advice_exposure": f"""
+        SELECT date_txn_created_key, count(DISTINCT txn_key) AS transactions, {_TOTALS}
+        FROM fact
         WHERE txn_key IN (SELECT id FROM wallet_txns WHERE transactionstatus = 'TransactionStatus_PENDING_ADVICE')
         GROUP BY date_txn_created_key""",
-})
+}

@@ -68,8 +68,10 @@ def spark_rows(df) -> list[tuple]:
     return normalized_rows(tuple(r) for r in df.collect())
 
 
-def duck_rows(source_dir: str, sql: str, columns: list[str]) -> list[tuple]:
+def duck_rows(source_dir: str, sql: str, columns: list[str], views: dict[str, str] | None = None) -> list[tuple]:
     con = duck(source_dir)
+    for name, files in (views or {}).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     rel = con.sql(sql)
     got = rel.columns
     assert [c.lower() for c in got] == [c.lower() for c in columns], f"oracle columns {got} != {columns}"

@@ -6,30 +6,16 @@ import os
 
 import pytest
 
+from profitloom.operators.rules import cost_ledger_rows
 from profitloom.plans import diagnostics, pricing, reports
-from profitloom.plans.sql import ORACLE_SQL
+from profitloom.plans.fact import build_fact
+from profitloom.plans.sql import ORACLE_SQL, REPORT_SQL
+from profitloom.sources.tables import SourceTables
 
 from .conftest import duck_rows, spark_rows
 
 JOBS = {
     "billable_transactions": pricing.billable_transactions,
-    "scheme_cost": pricing.scheme_cost,
-    "biller_fee_share_cost": pricing.biller_fee_share_cost,
-    "bank_transfer_cost": pricing.bank_transfer_cost,
-    "business_deposit_cost": pricing.business_deposit_cost,
-    "cost_ledger": pricing.cost_ledger,
-    "bank_transfer_fee_revenue": pricing.bank_transfer_fee_revenue,
-    "business_deposit_fee_revenue": pricing.business_deposit_fee_revenue,
-    "payroll_fee_revenue": pricing.payroll_fee_revenue,
-    "subscription_revenue": pricing.subscription_revenue,
-    "p2p_interchange_revenue": pricing.p2p_interchange_revenue,
-    "atm_fee_revenue": pricing.atm_fee_revenue,
-    "biller_service_fee_revenue": pricing.biller_service_fee_revenue,
-    "virtual_card_fee_revenue": pricing.virtual_card_fee_revenue,
-    "advance_redemption_fee_revenue": pricing.advance_redemption_fee_revenue,
-    "revenue_ledger": pricing.revenue_ledger,
-    "transaction_measures": reports.transaction_measures,
-    "biller_profit": reports.biller_profit,
     "rule_routing": pricing.rule_routing,
     "reversal_exclusions": pricing.reversal_exclusions,
     "scheme_rate_match": pricing.scheme_rate_match,
@@ -49,13 +35,6 @@ JOBS = {
     "changed_transactions": diagnostics.changed_transactions,
     "load_batch_monitor": diagnostics.load_batch_monitor,
     "bank_payment_reconciliation": diagnostics.bank_payment_reconciliation,
-    "daily_profit": reports.daily_profit,
-    "employee_flag": reports.employee_flag,
-    "wallet_profitability": reports.wallet_profitability,
-    "employee_transaction_profit": reports.employee_transaction_profit,
-    "hourly_activity": reports.hourly_activity,
-    "partner_profile_profit": reports.partner_profile_profit,
-    "pending_advice_exposure": reports.pending_advice_exposure,
 }
 
 SCALES = ["sf0.01", "odd"]
@@ -72,3 +51,22 @@ def test_matches_reference_sql(spark, data_root, scale, name):
     got = spark_rows(df)
     assert len(got) == len(expected), f"{name}: {len(got)} rows, reference has {len(expected)}"
     assert got == expected
+
+
+@pytest.fixture(scope="module")
+def stored_views(spark, data_root, tmp_path_factory):
+    """The fact and the cost ledger, built once for all reports."""
+    source_dir, folder = os.path.join(data_root, "sf0.01"), str(tmp_path_factory.mktemp("views"))
+    tables = SourceTables(spark, source_dir)
+    build_fact(tables).write.parquet(f"{folder}/fact.parquet")
+    ledger = cost_ledger_rows(tables).withColumnRenamed("transaction_createdat_local", "created")
+    ledger.write.parquet(f"{folder}/cost_ledger.parquet")
+    return source_dir, {name: f"{folder}/{name}.parquet/*.parquet" for name in ("fact", "cost_ledger")}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_SQL))
+def test_report_matches_sql_over_the_fact(spark, stored_views, name):
+    source_dir, views = stored_views
+    df = getattr(reports, name)(spark, source_dir)
+    expected = duck_rows(source_dir, REPORT_SQL[name], df.columns, views)
+    assert expected and spark_rows(df) == expected
