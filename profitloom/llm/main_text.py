@@ -3,14 +3,13 @@
 Pages of one host are filled-in copies of a few templates. A token of a page is
 a text at its place in the markup. Tokens that occur in exactly the same pages
 of a host form an equivalence class; several tokens that always come together
-are a piece of the template, such as all entries of a menu. Places in the markup
-that such classes fill are nested in the template; the other places are its
-slots, and the page's own text stands there.
+are a piece of the template, such as all entries of a menu. What the template
+doesn't hold fills its slots, and is the page's own text.
 
 Markup that names its purpose (articles, menus, footers, adverts, ...) narrows
 the slots further, and decides alone for hosts with too few pages. An article
-that would lose all its text to the template, as if copied to many addresses,
-stays whole.
+that would lose all its text to the template, or most of a long text, was copied
+to several addresses and stays whole.
 """
 
 from __future__ import annotations
@@ -24,8 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A class needs this many pages and tokens; a place is template if this share of its texts is in classes.
-LEAST_PAGES, LEAST_TOKENS, TEMPLATE_SHARE = 3, 2, 0.5
+from .frames import stored
+
+#: A class needs this many pages and tokens, and this share of its host's pages. The share also bounds
+#: a host's template: it has at most 20 times the texts of an average page.
+LEAST_PAGES, LEAST_TOKENS, LEAST_SHARE = 3, 2, 0.05
+#: An article that shares more characters than this, and more than it has of its own, is a copy.
+COPIED_CHARS = 200
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -34,7 +38,10 @@ TOKEN = re.compile(
     r"|<[!?/][^>]*>"
     r"|([^<]+|<)", re.I | re.S)
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+QUOTED = re.compile("\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)", re.I)
+HIDDEN_VALUE = re.compile(r"\baria-hidden\s*=\s*[\"']?true|\bstyle\s*=\s*(?:\"[^\"]*|'[^']*)\bdisplay\s*:\s*none", re.I)
+UNFINISHED = re.compile(r"<[a-z/!?]", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
@@ -49,6 +56,8 @@ OTHER_WORDS = set("""
     cookie cookies consent gdpr notice popup modal overlay newsletter subscribe signup login search
     share sharing social related recommended recommendations widget
 """.split())
+#: With these, a class name tells the state of a page and not the purpose of an element, as in "no-sidebar".
+STATE_BEGINS, STATE_ENDS = {"no", "has", "have", "with", "without", "is", "not", "hide"}, {"open", "closed", "enabled", "disabled", "on", "off", "active"}
 #: These mark a page's head, but may hold the title inside an article.
 HEAD_WORDS = {"header", "masthead"}
 
@@ -66,7 +75,10 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
             out.append((*stack[-1][1:], text))
         parts.clear()
 
-    for m in TOKEN.finditer(page):
+    # No tag ends after the last ">", so what begins there would be looked through again and again.
+    last = page.rfind(">") + 1
+    unfinished = UNFINISHED.search(page, last)
+    for m in TOKEN.finditer(page, 0, unfinished.start() if unfinished else len(page)):
         raw, end, tag, attributes, text = m.groups()
         if text is not None:
             parts.append(text)
@@ -76,7 +88,7 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
         elif (tag := tag.lower()) in INLINE:
             if tag in ("br", "td", "th", "img", "wbr"):
                 parts.append("" if tag == "wbr" else " ")
-            elif HIDDEN.search(attributes) or _words(attributes) & OTHER_WORDS:
+            elif _hidden(attributes) or _words(attributes) & OTHER_WORDS:
                 close()
                 stack.append((tag, f"{stack[-1][1]}/{tag}", stack[-1][2], True))
             elif end and stack[-1][0] == tag:
@@ -95,7 +107,9 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
             _, place, main, other = stack[-1]
             words = _words(attributes)
             main = main or tag in MAIN or "main" in words
-            other = other or tag in OTHER_TAGS or bool(words & OTHER_WORDS) or HIDDEN.search(attributes) is not None or not main and (tag == "header" or bool(words & HEAD_WORDS))
+            if tag not in ("html", "body"):
+                named = tag != "main" and bool(words & OTHER_WORDS)
+                other = other or tag in OTHER_TAGS or named or _hidden(attributes) or not main and (tag == "header" or bool(words & HEAD_WORDS))
             place = f"{place}/{tag}{''.join('.' + w for w in sorted(words))}"
             if tag in CONTAINERS:  # otherwise unnamed boxes have their role by their position
                 seen[place] = seen.get(place, 0) + 1
@@ -106,33 +120,43 @@ def blocks(page: str) -> list[tuple[str, bool, bool, str]]:
 
 
 def _words(attributes: str) -> set[str]:
-    return {w for m in NAMES.finditer(attributes) for w in re.findall("[a-z]+", (m[2] or m[3] or m[4] or "").lower())} if attributes else set()
+    """Words of the element's class names, id and role, except for names that tell a state."""
+    found: set[str] = set()
+    for m in NAMES.finditer(attributes):
+        for name in (m[2] or m[3] or m[4] or "").split():
+            words = re.findall("[a-z]+", name.lower())
+            if words and words[0] not in STATE_BEGINS and words[-1] not in STATE_ENDS:
+                found.update(words)
+    return found
 
 
-def hash_of(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+def _hidden(attributes: str) -> bool:
+    return bool(attributes) and (HIDDEN_VALUE.search(attributes) is not None or HIDDEN.search(QUOTED.sub('""', attributes)) is not None)
 
 
-def page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = []
-        for host, key, page in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist(), batch.column("html"), strict=True):
-            rows += [(host, place, text, key) for place, text in {(b[0], hash_of(b[3])) for b in blocks(page.as_py() or "")}]
-        host, place, text, page = zip(*rows, strict=True) if rows else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays([pa.array(host, pa.string()), pa.array(place, pa.string()), pa.array(text, pa.int64()), pa.array(page, pa.int64())], ["host", "place", "text", "page"])
+def hash_of(place: str, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{place} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+PARSED = "page_id long, url string, host string, page long, in_article boolean, texts array<string>, tokens array<long>, others array<long>"
+
+
+def parsed_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page the texts that may be its own with their tokens, and the tokens of all other texts."""
+    names = ["in_article", "texts", "tokens", "others"]
+    types = [pa.bool_(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64())]
     for batch in batches:
-        texts = []
-        for page, template in zip(batch.column("html"), batch.column("template").to_pylist(), strict=True):
-            found = blocks(page.as_py() or "")
-            fixed = set(template or ())
-            article = [(place, text) for place, main, other, text in found if main and not other]
-            own = article or [(place, text) for place, _, other, text in found if not other]
-            kept = [text for place, text in own if place not in fixed] or [text for _, text in article]
-            texts.append("\n\n".join(kept))
-        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())], ["page_id", "url", "text", "n_chars"])
+        rows = []
+        for page in batch.column("html"):
+            found = [(main and not other, other, text, hash_of(place, text)) for place, main, other, text in blocks(page.as_py() or "")]
+            article = any(b[0] for b in found)
+            own = [b[0] if article else not b[1] for b in found]
+            mine = [b for b, mine in zip(found, own, strict=True) if mine]
+            rows.append((article, [b[2] for b in mine], [b[3] for b in mine], list({b[3] for b, mine in zip(found, own, strict=True) if not mine})))
+        columns = zip(*rows, strict=True) if rows else [()] * len(names)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c) for c in ("page_id", "url", "host", "page")), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+            ["page_id", "url", "host", "page", *names])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -143,13 +167,21 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     page stay and count as one page of the template.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    tokens = pages.select("host", "html", F.xxhash64("html").alias("page")).mapInArrow(page_tokens, "host string, place string, text long, page long").distinct()
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), F.xxhash64("html").alias("page"), "html")
+    parsed = stored(rows.mapInArrow(parsed_pages, PARSED), "parsed-pages")
+    tokens = parsed.select("host", "page", F.explode(F.array_distinct(F.concat("tokens", "others"))).alias("token"))
+    tokens = tokens.dropDuplicates(["host", "page", "token"])
     # Equal sums of page hashes stand for equal occurrence vectors, which no task then has to hold.
-    vectors = tokens.groupBy("host", "place", "text").agg(
-        F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"))
-    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("host", "vector", "pages").agg(F.count("*").alias("tokens")).where(F.col("tokens") >= LEAST_TOKENS)
-    placed = vectors.join(classes, ["host", "vector", "pages"], "left").groupBy("host", "place").agg(
-        F.sum("pages").alias("all"), F.sum(F.when(F.col("tokens").isNotNull(), F.col("pages"))).alias("fixed"))
-    template = placed.where(F.col("fixed") >= TEMPLATE_SHARE * F.col("all")).groupBy("host").agg(F.collect_set("place").alias("template"))
-    return pages.join(template, "host", "left").select("page_id", "url", "html", "template").mapInArrow(own_texts, "page_id long, url string, text string, n_chars long")
+    vectors = tokens.groupBy("host", "token").agg(F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"))
+    vectors = vectors.where(F.col("pages") >= LEAST_PAGES)
+    classes = vectors.groupBy("host", "vector", "pages").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TOKENS)
+    hosts = parsed.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
+    common = classes.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("host_pages")).select("host", "vector", "pages")
+    template = vectors.join(common, ["host", "vector", "pages"]).groupBy("host").agg(F.collect_set("token").alias("template"))
+    found = parsed.select("page_id", "url", "host", "in_article", "texts", "tokens").join(template, "host", "left")
+    kept = F.when(F.col("template").isNull(), F.col("texts")).otherwise(
+        F.filter("texts", lambda _, i: ~F.array_contains("template", F.get("tokens", i))))
+    whole, own = F.array_join("texts", "\n\n"), F.array_join("kept", "\n\n")
+    lost = F.length(whole) - F.length(own)
+    copied = F.col("in_article") & ((F.size("kept") == 0) | ((lost > COPIED_CHARS) & (lost > F.length(own))))
+    return found.withColumn("kept", kept).select("page_id", "url", F.when(copied, whole).otherwise(own).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

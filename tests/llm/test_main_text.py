@@ -1,5 +1,7 @@
 """Main text of small invented pages, with markup that names its parts and with markup that doesn't."""
 
+import time
+
 from profitloom.llm.main_text import blocks, extract_main_text
 
 
@@ -39,3 +41,29 @@ def test_template_also_decides_where_markup_names_parts(spark):
     rows += [(20 + i, f"http://c.example/{i}", "<article><h1>Same</h1><p>story</p></article>") for i in range(4)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: f"Body {i}" for i in range(4)} | {10 + i: f"Story {i}" for i in range(4)} | {20 + i: "Same\n\nstory" for i in range(4)}
+
+
+def test_names_that_tell_a_state_hide_nothing():
+    for name in ("post no-sidebar", "comments-open", "has-banner", "single-ad-page navbar"):
+        assert own(f'<body class="{name}"><article><p>Text</p></article></body>') == ["Text"]
+    assert own('<div class="layout no-sidebar comments-open"><article><p>Text</p></article></div>') == ["Text"]
+    assert own('<article>A cup of <a title="the hidden cost of tea">tea</a> <b title="display: none">now</b></article>') == ["A cup of tea now"]
+    assert own('<article>A<p hidden>B</p><p style="color:red; display:none">C</p><p aria-hidden="true">D</p></article>') == ["A"]
+
+
+def test_broken_pages_take_no_longer():
+    begin = time.process_time()
+    assert own("<article>Text 1 < 2" + "<a " * 300_000) == ["Text 1 < 2"]
+    assert own("<article>Text</article>" + '<a "' * 200_001) == ["Text"]
+    assert own("<article>" + "<div>" * 3_000 + "word " * 200_000) == [("word " * 200_000).strip()]
+    assert time.process_time() - begin < 20
+
+
+def test_copies_of_an_article_take_nothing_from_others(spark):
+    """Four near copies of a long invented article and one other article on the same host."""
+    page = '<nav><p>Menu</p><p>Home</p></nav><article><h1>{0}</h1><p>{1}</p><ul><li>{2}</li></ul></article>'
+    rows = [(i, f"http://a.example/{i}", page.format("Title", "copied words " * 40, f"item {i}")) for i in range(4)]
+    rows.append((9, "http://a.example/9", page.format("Other title", "other words", "item")))
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    copied = ("copied words " * 40).strip()
+    assert got == {i: f"Title\n\n{copied}\n\nitem {i}" for i in range(4)} | {9: "Other title\n\nother words\n\nitem"}
