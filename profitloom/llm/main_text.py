@@ -28,6 +28,8 @@ from .frames import stored
 #: A class needs this many pages and tokens, and this share of its host's pages. The share also bounds
 #: a host's template: it has at most 20 times the texts of an average page.
 LEAST_PAGES, LEAST_TOKENS, LEAST_SHARE = 3, 2, 0.05
+#: A place belongs to the template if this share of its texts is in classes; elsewhere, equal texts are copies.
+PLACE_SHARE = 0.5
 #: An article that shares more characters than this, and more than it has of its own, is a copy.
 COPIED_CHARS = 200
 
@@ -134,8 +136,13 @@ def _hidden(attributes: str) -> bool:
     return bool(attributes) and (HIDDEN_VALUE.search(attributes) is not None or HIDDEN.search(QUOTED.sub('""', attributes)) is not None)
 
 
-def hash_of(place: str, text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(f"{place} {text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+#: Bits of a token that tell its text; the higher ones tell its place.
+TEXT_BITS = 40
+
+
+def token_of(place: str, text: str) -> int:
+    place_hash, text_hash = (int.from_bytes(hashlib.blake2b(x.encode("utf-8", "replace"), digest_size=n).digest()) for x, n in ((place, 3), (text, 5)))
+    return (place_hash << TEXT_BITS | text_hash) - (1 << 63)
 
 
 PARSED = "page_id long, url string, host string, page long, in_article boolean, texts array<string>, tokens array<long>, others array<long>"
@@ -148,7 +155,7 @@ def parsed_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for page in batch.column("html"):
-            found = [(main and not other, other, text, hash_of(place, text)) for place, main, other, text in blocks(page.as_py() or "")]
+            found = [(main and not other, other, text, token_of(place, text)) for place, main, other, text in blocks(page.as_py() or "")]
             article = any(b[0] for b in found)
             own = [b[0] if article else not b[1] for b in found]
             mine = [b for b, mine in zip(found, own, strict=True) if mine]
@@ -168,17 +175,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), F.xxhash64("html").alias("page"), "html")
-    parsed = stored(rows.mapInArrow(parsed_pages, PARSED), "parsed-pages")
-    tokens = parsed.select("host", "page", F.explode(F.array_distinct(F.concat("tokens", "others"))).alias("token"))
-    tokens = tokens.dropDuplicates(["host", "page", "token"])
+    parsed = stored(rows.mapInArrow(parsed_pages, PARSED), "parsed-pages", compression="zstd")
+    site = F.xxhash64("host").alias("site")
+    tokens = parsed.select(site, "page", F.explode(F.array_distinct(F.concat("tokens", "others"))).alias("token")).distinct()
     # Equal sums of page hashes stand for equal occurrence vectors, which no task then has to hold.
-    vectors = tokens.groupBy("host", "token").agg(F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"))
-    vectors = vectors.where(F.col("pages") >= LEAST_PAGES)
-    classes = vectors.groupBy("host", "vector", "pages").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TOKENS)
-    hosts = parsed.groupBy("host").agg(F.count_distinct("page").alias("host_pages"))
-    common = classes.join(hosts, "host").where(F.col("pages") >= LEAST_SHARE * F.col("host_pages")).select("host", "vector", "pages")
-    template = vectors.join(common, ["host", "vector", "pages"]).groupBy("host").agg(F.collect_set("token").alias("template"))
-    found = parsed.select("page_id", "url", "host", "in_article", "texts", "tokens").join(template, "host", "left")
+    vectors = tokens.groupBy("site", "token").agg(F.sum(F.col("page").cast("decimal(38,0)")).alias("vector"), F.count("*").alias("pages"))
+    classes = vectors.where(F.col("pages") >= LEAST_PAGES).groupBy("site", "vector", "pages").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TOKENS)
+    sites = parsed.groupBy(site).agg(F.count_distinct("page").alias("site_pages"))
+    common = classes.join(sites, "site").where(F.col("pages") >= LEAST_SHARE * F.col("site_pages")).select("site", "vector", "pages", F.lit(True).alias("common"))
+    placed = vectors.join(common, ["site", "vector", "pages"], "left").withColumn("place", F.shiftright("token", TEXT_BITS))
+    fixed = F.collect_list(F.when(F.col("common"), F.col("token")))
+    template = placed.groupBy("site", "place").agg(
+        F.sum("pages").alias("all"), F.sum(F.when(F.col("common"), F.col("pages"))).alias("fixed"), fixed.alias("tokens"))
+    template = template.where(F.col("fixed") >= PLACE_SHARE * F.col("all")).groupBy("site").agg(F.flatten(F.collect_list("tokens")).alias("template"))
+    # Written first, so that Spark knows its size and shuffles the pages' texts only if it is large.
+    template = stored(template, "site-templates")
+    found = parsed.select("page_id", "url", site, "in_article", "texts", "tokens").join(template, "site", "left")
     kept = F.when(F.col("template").isNull(), F.col("texts")).otherwise(
         F.filter("texts", lambda _, i: ~F.array_contains("template", F.get("tokens", i))))
     whole, own = F.array_join("texts", "\n\n"), F.array_join("kept", "\n\n")
