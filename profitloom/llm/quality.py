@@ -85,8 +85,8 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, top: int, rounds: int = 400, r
     return model(p)
 
 
-def grade_quality(docs: DataFrame, ratings: DataFrame, top: int) -> DataFrame:
-    """All columns of ``docs`` and a struct ``quality``: expected_grade, tails (P(grade >= 1), ...), keep.
+def grade_quality(docs: DataFrame, ratings: DataFrame, top: int, into: str = "quality") -> DataFrame:
+    """All columns of ``docs`` and a struct named by ``into``: expected_grade, tails (P(grade >= 1), ...), keep.
 
     ``ratings`` has ``doc_id`` and ``grade`` from 0 to ``top``; rows with a NULL
     are left out, of repeated ids the lowest grade counts. Texts under three
@@ -115,7 +115,7 @@ def grade_quality(docs: DataFrame, ratings: DataFrame, top: int) -> DataFrame:
                 b = whole.slice(i, 500)
                 tails = model.tails(features(b.column("text")))
                 quality = pa.StructArray.from_arrays([pa.array(tails.sum(1)), pa.array(list(tails), pa.list_(pa.float64())), pa.array(tails[:, 0] >= KEEP_FROM)], ["expected_grade", "tails", "keep"])
-                yield pa.RecordBatch.from_arrays([*b.columns, quality], [*b.schema.names, "quality"])
+                yield pa.RecordBatch.from_arrays([*b.columns, quality], [*b.schema.names, into])
 
-    schema = StructType(list(docs.schema.fields)).add("quality", StructType.fromDDL("expected_grade double, tails array<double>, keep boolean"))
+    schema = StructType(list(docs.schema.fields)).add(into, StructType.fromDDL("expected_grade double, tails array<double>, keep boolean"))
     return docs.mapInArrow(graded, schema)

@@ -67,3 +67,10 @@ def test_quality_grades(spark):
     assert len(wrong) <= 9 and all(x.tails[0] >= x.tails[1] for x in got.values())
     assert grade_quality(frame.limit(0), ratings, top=2).count() == 0
     assert grade_quality(frame, ratings.limit(0), top=2).select(F.sum("quality.expected_grade")).first()[0] == len(docs + odd)
+
+
+def test_grades_go_beside_a_column_named_quality(spark):
+    docs = spark.createDataFrame([(1, "some words", "own"), (2, None, None)], "doc_id long, text string, quality string")
+    graded = grade_quality(docs, spark.createDataFrame([(1, 1)], "doc_id long, grade int"), top=2, into="graded")
+    assert graded.columns == [*docs.columns, "graded"]
+    assert {r.doc_id: r.quality for r in graded.where("graded.expected_grade >= 0").collect()} == {1: "own", 2: None}
