@@ -22,7 +22,8 @@ from profitloom.llm.token_files import token_files
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text probably has more than the lowest grade."""
-    return grade_quality(docs, quality_ratings(table(spark, folder, "labels")), top=2).where("quality.keep").drop("quality")
+    graded = grade_quality(docs, quality_ratings(table(spark, folder, "labels")), top=2, into="_graded")
+    return graded.where("_graded.keep").drop("_graded")
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
