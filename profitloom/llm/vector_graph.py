@@ -23,7 +23,7 @@ from .frames import stored
 
 #: Neighbours a vector keeps, and how many that name it join a comparison.
 DEGREE, REVERSE = 30, 20
-#: Random orders and the length of their stretches; they end the search for first neighbours.
+#: Random orders and the least length of their stretches; they end the search for first neighbours.
 ORDERS, STRETCH = 6, 256
 #: Rounds end when fewer than this share of all neighbours changes.
 MOST_ROUNDS, LEAST_CHANGE = 6, 0.02
@@ -50,7 +50,8 @@ def nearest(edges: DataFrame, by: str, n: int) -> DataFrame:
     return edges.withColumn("_n", F.row_number().over(Window.partitionBy(by).orderBy("far", "near"))).where(F.col("_n") <= n).drop("_n")
 
 
-def first_neighbours(vectors: DataFrame, count: int, dimensions: int, kind: type) -> DataFrame:
+def stretches(vectors: DataFrame, count: int, dimensions: int, kind: type) -> DataFrame:
+    """(node, stretch): each vector's place in every random order, cut into equal stretches however Spark partitions it."""
     bits = max(0, int(np.log2(max(1, count) / STRETCH)) + 1)
     planes = np.random.default_rng(23).normal(size=(ORDERS, bits + 1, dimensions))
 
@@ -60,22 +61,30 @@ def first_neighbours(vectors: DataFrame, count: int, dimensions: int, kind: type
             for order in range(ORDERS):
                 at = x @ planes[order].T
                 code = ((at[:, :-1] > 0) << np.arange(bits)).sum(1)
-                yield pa.RecordBatch.from_arrays([b.column("node"), b.column("vector"), pa.array(np.full(len(x), order)), pa.array(code.astype(np.int64)), pa.array(at[:, -1])], ["node", "vector", "order", "code", "at"])
+                yield pa.RecordBatch.from_arrays([b.column("node"), pa.array(np.full(len(x), order)), pa.array(code.astype(np.int64)), pa.array(at[:, -1])], ["node", "order", "code", "at"])
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            node, x = b.column("node").to_numpy(), matrix(b.column("vector"), kind)
-            for i in range(0, len(node), STRETCH):
-                i = max(0, min(i, len(node) - STRETCH))
-                part, d = node[i : i + STRETCH], distances(x[i : i + STRETCH])
-                k = min(DEGREE, len(part) - 1)
-                if k > 0:
-                    best = np.argpartition(d, k - 1, axis=1)[:, :k]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part, k)), pa.array(part[best].ravel()), pa.array(np.take_along_axis(d, best, 1).ravel())], ["node", "near", "far"])
-
-    ordered = vectors.select("node", "vector").mapInArrow(placed, "node long, vector binary, order long, code long, at double")
-    ordered = ordered.repartitionByRange("order", "code", "at").sortWithinPartitions("order", "code", "at")
-    return nearest(ordered.mapInArrow(compared, "node long, near long, far double"), "node", DEGREE)
+    place = ["order", "code", "at", "node"]
+    ordered = vectors.select("node", "vector").mapInArrow(placed, "node long, order long, code long, at double")
+    ordered = ordered.repartitionByRange(*place).sortWithinPartitions(*place).select("node", F.monotonically_increasing_id().alias("row"))
+    # A row's number is its partition in the upper bits and its place there in the lower 33.
+    ordered = stored(ordered.select("node", F.shiftright("row", 33).alias("part"), F.expr("row & 8589934591").alias("row")), "orders")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    begins = ordered.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("begin"))
+    each = max(1, count // STRETCH)
+    return ordered.join(F.broadcast(begins), "part").select("node", F.expr(f"(begin + row) div {max(1, count)} * {each} + (begin + row) % {max(1, count)} * {each} div {max(1, count)}").alias("stretch"))
+
+
+def first_neighbours(vectors: DataFrame, count: int, dimensions: int, kind: type) -> DataFrame:
+    """Each vector's nearest ones among those of its stretches, which hold fewer than 2 * STRETCH vectors."""
+
+    def compared(part: pa.Table) -> pa.Table:
+        node, d = part.column("node").to_numpy(), distances(matrix(part.column("vector"), kind))
+        k = min(DEGREE, len(node) - 1)
+        best = np.argsort(d, axis=1, kind="stable")[:, :k]
+        return pa.table({"node": np.repeat(node, k), "near": node[best].ravel(), "far": np.take_along_axis(d, best, 1).ravel()})
+
+    members = stretches(vectors, count, dimensions, kind).join(vectors.select("node", "vector"), "node")
+    return nearest(members.groupBy("stretch").applyInArrow(compared, "node long, near long, far double"), "node", DEGREE)
 
 
 def better_pairs(batches: Iterator[pa.RecordBatch], kind: type) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from profitloom.llm.vector_graph import nearest_vectors
+from profitloom.llm.vector_graph import ORDERS, nearest_vectors, stretches
 
 
 def expected(rows, every, n=10):
@@ -29,6 +29,28 @@ def test_small_table_with_odd_rows(spark):
     assert found(nearest_vectors(frame.where("vec_id < 4"), every=1)) == expected(rows[:4], 1)
 
 
+def test_small_table_over_many_partitions(spark):
+    g = np.random.default_rng(4)
+    rows = [(i, np.float32(g.normal(size=8)).tolist()) for i in range(12)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert found(nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), every=4)) == expected(rows, 4)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_stretches_are_equal_however_partitioned(spark):
+    g = np.random.default_rng(5)
+    rows = [(i, np.float32(g.normal(size=4)).tobytes()) for i in range(1000)]
+    vectors = spark.createDataFrame(rows, "node long, vector binary").repartition(7)
+    sizes = stretches(vectors, 1000, 4, np.float32).groupBy("stretch").agg({"node": "count"}).collect()
+    assert len(sizes) == 3 * ORDERS and {n for _, n in sizes} == {333, 334}
+
+
 def test_recall(spark):
     g = np.random.default_rng(2)
     centres = g.normal(size=(10, 32))
