@@ -10,7 +10,7 @@ source takes its r-th block; after the last block the stream begins anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .frames import stored
@@ -19,8 +19,9 @@ WEIGHTS = (3, 1, 2)
 #: Words of the mix, and most words taken from a source, against what there is.
 TOTAL, MOST = 1.5, 2.0
 BLOCK_WORDS = 256
-GOLDEN = 0.6180339887498949
-#: Slots a needed block: among so many golden-ratio points, every interval gets its number.
+#: Two neighbours in the Fibonacci sequence; their ratio is golden, and steps of it stay exact in whole numbers.
+STEP, CIRCLE = 1_548_008_755_920, 2_504_730_781_961
+#: Slots a needed block: n points leave no gap over 1.9 / n, so among 3 n points every n-th part has one.
 SLOTS = 3
 #: Cells of the unit interval, by which points meet intervals, and stretches for running sums.
 CELLS, STRETCHES = 4096, 4096
@@ -48,6 +49,15 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return s.withColumn("target", F.least("most", F.coalesce(level, F.lit(float("inf"))) * F.col("weight"))).select("source", "source_no", "source_size", "target")
 
 
+def golden_point(slot: Column) -> Column:
+    """The slot's golden-ratio point from 0 to 1, exact for up to 2**40 slots.
+
+    The slot is multiplied in two halves of 20 bits, so that no product leaves 64 bits.
+    """
+    low, high = slot % (1 << 20), F.shiftright(slot, 20)
+    return (low * STEP + high * (STEP * (1 << 20) % CIRCLE)) % CIRCLE / CIRCLE
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, text_key, size, source_size, target (both of its source), taken.
 
@@ -90,7 +100,7 @@ def schedule(sources: DataFrame) -> DataFrame:
     s = stored(s, "intervals")
     total = s.agg(F.max("total")).first()[0] or 0
     cells = s.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.floor(F.col("high") * CELLS))))
-    points = sources.sparkSession.range(SLOTS * total).withColumnRenamed("id", "slot").withColumn("point", F.col("slot") * GOLDEN % 1).withColumn("cell", F.floor(F.col("point") * CELLS))
+    points = sources.sparkSession.range(SLOTS * total).withColumnRenamed("id", "slot").withColumn("point", golden_point(F.col("slot"))).withColumn("cell", F.floor(F.col("point") * CELLS))
     slots = points.join(cells, "cell").where("point >= low AND point < high").select("slot", "source_no", "source_size", "target", "blocks", "needed", F.expr("slot div 65536").alias("stretch"))
     counts = slots.groupBy("source_no", "stretch").count()
     earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

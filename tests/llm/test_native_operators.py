@@ -5,10 +5,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from profitloom.llm.benchmark_leaks import find_leaks, without_leaks
 from profitloom.llm.license_scan import scan_licenses
-from profitloom.llm.mixture import BLOCK_WORDS, mix_sources, mixed_documents
+from profitloom.llm.mixture import BLOCK_WORDS, CIRCLE, STEP, golden_point, mix_sources, mixed_documents
 
 
 def runs(text):
@@ -89,3 +90,12 @@ def test_mixture(spark):
     mixed = mixed_documents(frame)
     assert mixed.columns == frame.columns
     assert math.isclose(sum(len(x.text.split()) for x in mixed.collect()), 1.5 * sum(sizes.values()), rel_tol=0.05) and BLOCK_WORDS > 0
+
+
+def test_golden_points_stay_exact_and_even_far_out(spark):
+    for begin in (0, 10**11, 2**40 - 3000):
+        slots = spark.range(begin, begin + 3000)
+        points = [r.p for r in slots.orderBy("id").select(golden_point(F.col("id")).alias("p")).collect()]
+        assert points == [(begin + k) * STEP % CIRCLE / CIRCLE for k in range(3000)]
+        around = sorted(points)
+        assert max(b - a for a, b in zip(around, [*around[1:], around[0] + 1], strict=True)) < 1.9 / 3000
