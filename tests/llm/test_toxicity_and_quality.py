@@ -48,9 +48,23 @@ def test_block_search_is_exact():
     for _ in range(60):
         q = index.weights(Counter(r.choices(range(30), k=5)), idf)
         scores = sorted((-round(sum(w * v.get(t, 0) for t, w in q.items()), 9), i) for i, v in vectors.items())
-        want = [(-s, i) for s, i in scores if s][:NEIGHBOURS]
-        got = [(round(s, 9), int(index.ids[p])) for s, p in index.nearest(q)]
-        assert np.allclose([s for s, _ in got], [s for s, _ in want], atol=1e-8) and len({i for _, i in got}) == len(got)
+        scores = [(-s, i) for s, i in scores if s]
+        # All examples as near as the last one belong to the answer, whatever their ids.
+        want = [x for x in scores if x[0] >= scores[:NEIGHBOURS][-1][0]]
+        similarity, at = index.nearest(q)
+        assert sorted(index.ids[at].tolist()) == sorted(i for _, i in want) and np.allclose(similarity, [s for s, _ in want], atol=1e-8)
+
+
+def test_copy_of_a_toxic_example_without_telling_terms(spark):
+    r = random.Random(12)
+    docs = [(i, " ".join(say(r, 40) + [INSULTS[0]] * (i % 4 == 0))) for i in range(200)]
+    # Made-up slur that only one example has, so no term tells; ids 901 and 902 copy that example and a clean one.
+    docs += [(900, "only zrrbl here"), (901, "only zrrbl here"), (902, docs[1][1]), (903, "only zrrbl there")]
+    labels = [(i, int(i % 4 == 0)) for i in range(200)] + [(900, 1)]
+    got = toxicity_scores(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    rows = {x.doc_id: x for x in got.where("doc_id > 900").collect()}
+    assert rows[901].score >= 0.3 and [e.doc_id for e in rows[901].evidence] == [900]
+    assert rows[902].score < 0.3 and rows[903].score < 0.3
 
 
 def test_quality_grades(spark):
