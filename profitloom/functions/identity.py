@@ -50,3 +50,10 @@ def row_id(run_id: str, parts: list[Column]) -> Column:
     """
     encoded = F.to_json(F.struct(*[p.alias(f"c{i}") for i, p in enumerate(parts)]))
     return F.md5(F.concat(F.lit(run_id + "-"), encoded))
+
+
+def row_digest(columns: list[str]) -> Column:
+    """16 bytes that stand for the values of these columns: equal rows, and only those, have the same."""
+    # Adding 0.0 turns -0.0 into 0.0, which a comparison of the rows takes for equal.
+    texts = [(F.col(c) + F.lit(0.0) if c == "amount" else F.col(c)).cast("string") for c in columns]
+    return F.unhex(F.md5(F.to_json(F.array(*texts))))

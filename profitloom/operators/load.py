@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.identity import EMPTY_MARK, ts_literal
+from ..session import work_dir
 
 SNAPSHOT_PREFIX = "snapshot="
 SUCCESS_MARKER = "_SUCCESS"
@@ -70,6 +73,19 @@ def publish(df: DataFrame, target: str, run_id: str | None = None) -> str:
     return path
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` computed once and read from Parquet files, which go when the block ends."""
+    spark = rows.sparkSession
+    path = f"{work_dir(spark)}/profitloom/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        fs, folder = _fs(spark, path)
+        fs.delete(folder, True)  # written by this very call
+
+
 # ------------------------------------------------------------------ marks and batches
 
 

@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.identity import DEFAULT_RUN_TS
+from ..functions.identity import DEFAULT_RUN_TS, row_digest
 from ..functions.money import LEDGER, MONEY, RATE, d2, u, z
 from ..sources.tables import TXN_COLUMN_NAMES, SourceTables
 from .filters import (
@@ -304,6 +304,30 @@ def revenue_ledger_rows(tables: SourceTables, run_ts: str | datetime = DEFAULT_R
     return distinct_rows(revenue_rows(priced), REVENUE_COLUMNS)
 
 
+def distinct_totals(rows: DataFrame, value_cols: list[str], before: str, after: str, prefix: str) -> DataFrame:
+    """(details id, before-VAT, after-VAT) of each distinct ledger row whose details id is set.
+
+    The rows are told apart by their digests, so that the distinct shuffles a
+    few dozen bytes of each instead of all its columns.
+    """
+    return rows.where(F.col("txndetailsid").isNotNull()).select(
+        F.col("txndetailsid").alias(f"{prefix}_dk"),
+        F.col(before).alias(f"{prefix}_before"),
+        F.col(after).alias(f"{prefix}_after"),
+        row_digest(ROW_IDENTITY + ["rule_id"] + value_cols).alias("_row"),
+    ).distinct().drop("_row")
+
+
+def cost_totals(priced: DataFrame) -> DataFrame:
+    """The cost ledger's totals by details id: c_dk, c_before, c_after."""
+    return distinct_totals(cost_rows(priced), COST_COLUMNS, "total_cost_before_vat", "total_cost_after_vat", "c")
+
+
+def revenue_totals(priced: DataFrame) -> DataFrame:
+    """The revenue ledger's totals by details id: v_dk, v_before, v_after."""
+    return distinct_totals(revenue_rows(priced), REVENUE_COLUMNS, "total_revenue_before_vat", "total_revenue_after_vat", "v")
+
+
 def cost_rule_report(tables: SourceTables, rule: str, columns: list[str],
                      run_ts: str | datetime = DEFAULT_RUN_TS) -> DataFrame:
     """One cost rule alone: one row per distinct (source row, output values)."""

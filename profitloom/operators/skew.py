@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 # Range of the hashes that rows without a key are joined by.
 NULL_SPREAD = 2**30
 
+# So many keys fit into the memory of every task: about 100 bytes each.
+FEW_KEYS = 1_000_000
+
 SALT = "_salt"
 DIM_SALT = "_dim_salt"
 
@@ -72,3 +75,18 @@ def left_lookup(
     big = big.withColumn(SALT, F.when(key_null, F.lit(1) + row_salt(salt_by, NULL_SPREAD)).otherwise(F.lit(0)))
     dim = dim.withColumn(DIM_SALT, zero_salt(*dim_keys))
     return big.join(dim, cond & (F.col(SALT) == F.col(DIM_SALT)), "left").drop(SALT, DIM_SALT)
+
+
+def having(rows: DataFrame, column: str, keys: DataFrame, exact: bool = True) -> DataFrame:
+    """The rows whose ``column`` is among ``keys``, a frame of one column.
+
+    Keys are counted first. Up to ``FEW_KEYS`` go to every task, so that
+    ``rows``, which may be a whole history, are filtered where they are read.
+    Without ``exact``, more keys leave the rows as they are: a later join drops
+    the others anyway, and it shuffles less than a filter of whole rows.
+    """
+    keys = keys.toDF("_wanted").where(F.col("_wanted").isNotNull()).distinct()
+    few = keys.count() <= FEW_KEYS
+    if not few and not exact:
+        return rows
+    return rows.join(F.broadcast(keys) if few else keys, F.col(column) == F.col("_wanted"), "left_semi")

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +20,14 @@ from pyspark.sql.types import StructType
 
 from ..functions.identity import new_run_id
 from .load import check_no_drift, keyed_upsert, publish
+from .skew import FEW_KEYS
 
 DAY = "date_txn_created_key"
 KEY = "txn_key"
 
+# A partition with more files than this is gathered anew by the next load that affects it.
+MOST_FILES = 8
+
 Check = Callable[[DataFrame], None]
 
 
@@ -63,11 +68,15 @@ class PartitionedFolder:
 
     # ---------------------------------------------------------------- writing
 
-    def replace(self, rows: DataFrame, run_id: str | None = None, check: Check | None = None) -> None:
-        """Make ``rows`` the whole content. ``check`` sees them as written and may raise to refuse them."""
+    def replace(self, rows: DataFrame, run_id: str | None = None, check: Check | None = None, by_day: bool = False) -> None:
+        """Make ``rows`` the whole content. ``check`` sees them as written and may raise to refuse them.
+
+        ``by_day`` tells that the rows of a partition lie in few tasks already
+        and can be written from there, without another shuffle.
+        """
         self.recover()
         run = self._new_run(run_id)
-        self._write(rows, run)
+        self._write(rows if by_day else self._gathered(rows), run)
         if check is not None:
             try:
                 check(self._rows(f"{run}/new", rows.schema))
@@ -76,30 +85,37 @@ class PartitionedFolder:
                 raise
         self._switch(run, rows.schema, self.partitions())
 
-    def refresh(self, batch: DataFrame, also: DataFrame | None = None, run_id: str | None = None) -> list[str]:
+    def refresh(self, batch: DataFrame, also: DataFrame | None = None, run_id: str | None = None,
+                by_day: bool = False) -> list[str]:
         """Replace all rows of the batch's keys, and of the keys in ``also``, by the rows of the batch.
 
         Returns the affected partitions: those that held such rows, and those of
         the batch. A partition without rows afterwards disappears. Fails before
         anything is written if the batch's columns differ from the table's.
+        ``by_day`` says the same of the batch as in ``replace``.
         """
         self.recover()
         current = self.read()
         check_no_drift(current.schema, batch.schema)
         run = self._new_run(run_id)
         # The batch is computed once; its keys, its days and its rows are read from here.
-        batch.write.parquet(f"{run}/batch")
+        (batch if by_day else self._gathered(batch)).write.parquet(f"{run}/batch")
         batch = self.spark.read.schema(batch.schema).parquet(f"{run}/batch").select(*current.columns)
         keys = batch.select(F.col(KEY).alias("_key"))
         if also is not None:
             keys = keys.unionByName(also.select(F.col(KEY).alias("_key")))
         keys = keys.where(F.col("_key").isNotNull()).distinct()
+        few = keys.count() <= FEW_KEYS
+        keys = F.broadcast(keys) if few else keys
         held = current.join(keys, F.col(KEY) == F.col("_key"), "left_semi").select(self.column)
         # At most one value for each day of the calendar.
         days = [r[0] for r in held.unionByName(batch.select(self.column)).distinct().collect()]
         if days:
             kept = current.where(self._among(days)).join(keys, F.col(KEY) == F.col("_key"), "left_anti")
-            self._write(kept.unionByName(batch), run)
+            # Few keys are dropped where the rows are read, which leaves those of a day together.
+            files = Counter(file.split("/")[-2] for file in current.inputFiles())
+            together = few and max(files[self._name(d)] for d in days) <= MOST_FILES
+            self._write((kept if together else self._gathered(kept)).unionByName(batch), run)
             self._switch(run, current.schema, [n for n in self.partitions() if n in {self._name(d) for d in days}])
         self._fs.delete(self._path(f"{run}/batch"), True)  # written by this very call
         return sorted(self._name(d) for d in days)
@@ -110,7 +126,7 @@ class PartitionedFolder:
         current = self.read()
         check_no_drift(current.schema, rows.schema)
         run = self._new_run(run_id)
-        self._write(rows.where(F.col(self.column).between(first, last)), run)
+        self._write(self._gathered(rows.where(F.col(self.column).between(first, last))), run)
         values = {name: name.partition("=")[2] for name in self.partitions()}
         old = [name for name, value in values.items() if value.isdigit() and first <= int(value) <= last]
         self._switch(run, current.schema, old)
@@ -146,9 +162,12 @@ class PartitionedFolder:
         self._fs.mkdirs(self._path(path))
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
-    def _write(self, rows: DataFrame, run: str) -> None:
+    def _gathered(self, rows: DataFrame) -> DataFrame:
         # Few files a day, and several for a day that fills more than one task.
-        rows.hint("rebalance", F.col(self.column)).write.partitionBy(self.column).parquet(f"{run}/new")
+        return rows.hint("rebalance", F.col(self.column))
+
+    def _write(self, rows: DataFrame, run: str) -> None:
+        rows.write.partitionBy(self.column).parquet(f"{run}/new")
 
     def _new_run(self, run_id: str | None) -> str:
         return f"{self.path}/_loads/{time.time_ns():020d}-{run_id or new_run_id()}"
@@ -228,7 +247,7 @@ class CatalogTable:
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def replace(self, rows: DataFrame, run_id: str | None = None, check: Check | None = None) -> None:
+    def replace(self, rows: DataFrame, run_id: str | None = None, check: Check | None = None, by_day: bool = False) -> None:
         """Make ``rows`` the whole content. ``check`` sees them as written and may raise to refuse them."""
         database, table = self.name.rsplit(".", 1)
         home = self.spark.catalog.getDatabase(database).locationUri.rstrip("/")
@@ -241,7 +260,8 @@ class CatalogTable:
         else:
             self.spark.catalog.createTable(self.name, path=copy, source="parquet", schema=rows.schema)
 
-    def refresh(self, batch: DataFrame, also: DataFrame | None = None, run_id: str | None = None) -> None:
+    def refresh(self, batch: DataFrame, also: DataFrame | None = None, run_id: str | None = None,
+                by_day: bool = False) -> None:
         """Replace all rows of the batch's keys, and of the keys in ``also``, by the rows of the batch."""
         current = self.read()
         check_no_drift(current.schema, batch.schema)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from ..functions.identity import DEFAULT_RUN_TS, new_run_id
 from ..operators.filters import SEND_BANK_PAYMENT, SEND_SME_DEPOSIT, SEND_SME_PAYROLL_DEPOSIT
+from ..operators.load import stored
 from ..operators.rules import COST_COLUMNS, REVENUE_COLUMNS, cost_ledger_rows, priced_rows, revenue_ledger_rows
+from ..operators.skew import having
 from ..operators.targets import PartitionedFolder, Target
 from ..session import work_dir
 from ..sources.tables import BANK_TRANSFERS, DISBURSEMENTS, TXN, SourceTables, read_raw
@@ -84,7 +86,7 @@ def ledger_changes(tables: SourceTables, late: dict[str, DataFrame], run_ts: Run
     Gives the before-VAT sums of both; equal sums with other rows count too.
     """
     details = touched_details(tables, late)
-    history = tables.txns.join(details, F.col("txndetailsid") == F.col("_details"), "left_semi")
+    history = having(tables.txns, "txndetailsid", details)
     states = [t.with_table(TXN, history) for t in (tables, with_late_rows(tables, late))]
     priced = [priced_rows(state, run_ts) for state in states]
     cost = _compared(*(cost_ledger_rows(s, run_ts, p) for s, p in zip(states, priced, strict=True)),
@@ -119,8 +121,8 @@ def replace_transactions(tables: SourceTables, fact: Target, keys: DataFrame, ru
     if keys.isEmpty() and (gone is None or gone.isEmpty()):
         return
     run_id = new_run_id()
-    txns = tables.txns.join(keys, F.col("id") == F.col("txn_key"), "left_semi")
-    fact.refresh(fact_rows(tables, run_ts, run_id, txns=txns, loaded_at=loaded_at), also=gone, run_id=run_id)
+    txns = having(tables.txns, "id", keys)
+    fact.refresh(fact_rows(tables, run_ts, run_id, txns=txns, loaded_at=loaded_at), also=gone, run_id=run_id, by_day=True)
 
 
 # ------------------------------------------------------------------ deleted transactions
@@ -157,11 +159,10 @@ def refresh_dimensions(tables: SourceTables, fact: Target, run_ts: RunTs = DEFAU
     """
     work_dir(tables.spark)
     run_id = new_run_id()
-    rebuilt = fact_rows(tables, run_ts, run_id, loaded_at=loaded_at).checkpoint()
-    keys = fact_difference(fact.read(), rebuilt).select(F.col("txn_key").alias("_changed")).checkpoint()
-    if not keys.isEmpty():
-        changed = F.col("txn_key") == F.col("_changed")
-        fact.refresh(rebuilt.join(keys, changed, "left_semi"), also=keys.select(F.col("_changed").alias("txn_key")), run_id=run_id)
+    with stored(fact_rows(tables, run_ts, run_id, loaded_at=loaded_at)) as rebuilt:
+        keys = fact_difference(fact.read(), rebuilt).select("txn_key").checkpoint()
+        if not keys.isEmpty():
+            fact.refresh(having(rebuilt, "txn_key", keys), also=keys, run_id=run_id)
 
 
 def rebuild_period(tables: SourceTables, fact: PartitionedFolder, first_day: int, last_day: int,

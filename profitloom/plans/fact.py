@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.identity import DEFAULT_RUN_TS, load_stamp_literal, new_run_id, row_id
 from ..functions.keys import client_ref
 from ..operators import lookups
-from ..operators.measures import TOTALS, attach_ledgers, ledger_totals, profit_groups, rounded_totals
-from ..operators.rules import cost_ledger_rows, priced_rows, revenue_ledger_rows
+from ..operators.measures import TOTALS, attach_ledgers, profit_groups, rounded_totals
+from ..operators.rules import cost_totals, priced_rows, revenue_totals
+from ..operators.skew import having
 from ..sources.tables import TXN, SourceTables
 
 # The output contract, in order.
@@ -87,19 +88,10 @@ def fact_pairs(tables: SourceTables, run_ts: str | datetime = DEFAULT_RUN_TS,
     if txns is None:
         txns = tables.txns
     else:
-        # Only ledger rows of the batch's details ids can attach to its rows, so
-        # the ledgers read just the history that shares a details id with it.
-        scope = txns.where(F.col("txndetailsid").isNotNull()).select(
-            F.col("txndetailsid").alias("_scope_dk")
-        ).distinct()
-        history = tables.txns.join(scope, F.col("txndetailsid") == F.col("_scope_dk"), "left_semi")
-        ledger_tables = tables.with_table(TXN, history)
+        # Only ledger rows of the batch's details ids can attach to its rows.
+        ledger_tables = tables.with_table(TXN, having(tables.txns, "txndetailsid", txns.select("txndetailsid"), exact=False))
     priced = priced_rows(ledger_tables, run_ts)
-    cost = ledger_totals(cost_ledger_rows(ledger_tables, run_ts, priced), "c", "total_cost_before_vat",
-                         "total_cost_after_vat")
-    revenue = ledger_totals(revenue_ledger_rows(ledger_tables, run_ts, priced), "v", "total_revenue_before_vat",
-                            "total_revenue_after_vat")
-    return attach_ledgers(resolve_keys(tables, txns), cost, revenue)
+    return attach_ledgers(resolve_keys(tables, txns), cost_totals(priced), revenue_totals(priced))
 
 
 def build_fact(
@@ -108,16 +100,22 @@ def build_fact(
     txns: DataFrame | None = None,
     run_id: str | None = None,
     loaded_at: str | datetime | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Fact rows for ``txns`` (default: every transaction row), in contract order.
 
     Ledgers always cover all transactions of ``tables``. ``run_ts`` is the run's
     UTC clock: it closes open processor-price periods and stamps ``loaddate``,
-    unless ``loaded_at`` gives another UTC time for the stamp.
+    unless ``loaded_at`` gives another UTC time for the stamp. With ``by_day``
+    the rows come in ranges of creation days, as a table stored by day needs them.
     """
     run_id = run_id or new_run_id()
     group_keys = ["id", "amount", *KEY_COLUMNS]
-    grouped = profit_groups(fact_pairs(tables, run_ts, txns), group_keys)
+    pairs = fact_pairs(tables, run_ts, txns)
+    if by_day:
+        # One shuffle for both the groups and the files; a day that fills more than one task is split by id.
+        pairs = pairs.repartitionByRange("date_txn_created_key", "id")
+    grouped = profit_groups(pairs, group_keys)
     return grouped.select(
         row_id(run_id, [F.col(c) for c in group_keys + TOTALS]).alias("id"),
         *KEY_COLUMNS[:6],

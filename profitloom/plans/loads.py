@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.identity import DEFAULT_RUN_TS, LOAD_STAMP_OFFSET, new_run_id, parse_ts
+from ..functions.identity import DEFAULT_RUN_TS, LOAD_STAMP_OFFSET, new_run_id, parse_ts, row_digest
 from ..operators import load as L
 from ..operators.quality import conform, require_valid
 from ..operators.targets import PartitionedFolder, Target
@@ -37,26 +37,27 @@ def fact_target(spark: SparkSession, target: str | Target) -> Target:
 
 def fact_rows(tables: SourceTables, run_ts: RunTs, run_id: str, txns: DataFrame | None = None,
               loaded_at: RunTs | None = None) -> DataFrame:
-    """The fact rows of ``txns`` (default: all transactions), checked against the output contract."""
-    return conform(build_fact(tables, run_ts, txns=txns, run_id=run_id, loaded_at=loaded_at), FACT_SCHEMA)
+    """The fact rows of ``txns`` (default: all transactions) by creation day, checked against the output contract."""
+    return conform(build_fact(tables, run_ts, txns=txns, run_id=run_id, loaded_at=loaded_at, by_day=True), FACT_SCHEMA)
 
 
 def full_build(spark: SparkSession, tables: SourceTables, target: str | Target,
                run_ts: RunTs = DEFAULT_RUN_TS) -> DataFrame:
     """Build the fact from every transaction row and publish it as the target's new content."""
     fact, run_id = fact_target(spark, target), new_run_id()
-    fact.replace(fact_rows(tables, run_ts, run_id), run_id)
+    fact.replace(fact_rows(tables, run_ts, run_id), run_id, by_day=True)
     return fact.read()
 
 
-def guarded_publish(tables: SourceTables, rows: DataFrame, target: str | Target) -> None:
+def guarded_publish(tables: SourceTables, rows: DataFrame, target: str | Target, by_day: bool = False) -> None:
     """Publish ``rows`` as the fact, but only if they meet its declared constraints.
 
     They are written and checked where no reader looks. With a NULL or repeated
     id or a key without its parent row, ``ConstraintError`` is raised and the
-    target stays as it was.
+    target stays as it was. ``by_day`` tells that the rows of a day lie together,
+    as they do when they are read from a stored fact.
     """
-    fact_target(tables.spark, target).replace(rows, check=lambda written: require_valid(written, tables))
+    fact_target(tables.spark, target).replace(rows, check=lambda written: require_valid(written, tables), by_day=by_day)
 
 
 def incremental_load(spark: SparkSession, tables: SourceTables, target: str | Target,
@@ -79,7 +80,7 @@ def load_new_rows(tables: SourceTables, fact: Target, run_ts: RunTs) -> list[str
     """One incremental load of an existing target; returns the partitions that it wrote, if there are any."""
     run_id = new_run_id()
     batch = L.incremental_batch(tables.txns, L.mark_of(fact.read()))
-    return fact.refresh(fact_rows(tables, run_ts, run_id, txns=batch), run_id=run_id)
+    return fact.refresh(fact_rows(tables, run_ts, run_id, txns=batch), run_id=run_id, by_day=True)
 
 
 def model_run(spark: SparkSession, tables: SourceTables, target: str | Target, run_ts: RunTs = DEFAULT_RUN_TS,
@@ -194,14 +195,14 @@ def row_identity(spark: SparkSession, source_dir: str, run_ts: RunTs = DEFAULT_R
 def fact_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Transaction keys whose rows (ignoring id and loaddate) differ between two facts, as multisets.
 
-    Both sides are counted in one aggregation over their union, so the
-    comparison is a single shuffle keyed by the full row.
+    Each row is sent as its key and a digest of all its values, in a single
+    shuffle by key.
     """
-    cols = [c for c, _ in FACT_SCHEMA if c not in ("id", "loaddate")]
-    tagged = a.select(*cols, F.lit(1).alias("na"), F.lit(0).alias("nb")).unionByName(
-        b.select(*cols, F.lit(0).alias("na"), F.lit(1).alias("nb"))
+    digest = row_digest([c for c, _ in FACT_SCHEMA if c not in ("id", "loaddate")]).alias("row")
+    tagged = a.select("txn_key", digest, F.lit(1).alias("na"), F.lit(0).alias("nb")).unionByName(
+        b.select("txn_key", digest, F.lit(0).alias("na"), F.lit(1).alias("nb"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("na").alias("na"), F.sum("nb").alias("nb"))
+    per_row = tagged.repartition("txn_key").groupBy("txn_key", "row").agg(F.sum("na").alias("na"), F.sum("nb").alias("nb"))
     per_key = per_row.groupBy("txn_key").agg(
         F.sum("na").alias("incremental_rows"),
         F.sum("nb").alias("full_rows"),

@@ -8,9 +8,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from profitloom.functions.identity import row_digest
 from profitloom.operators.measures import attach_ledgers
 from profitloom.operators.skew import left_lookup
 from profitloom.plans import reports
+from profitloom.plans.fact import build_fact
+from profitloom.sources.tables import SourceTables
 from profitloom.streaming.jobs import hourly_billable_stream
 
 from .conftest import spark_rows
@@ -109,3 +112,26 @@ def test_null_keys_spread_over_partitions(spark):
 def test_hourly_volume_has_wall_clock_hours(spark, data_root):
     txns = spark.read.parquet(f"{data_root}/sf0.001/wallet_txns.parquet")
     assert dict(hourly_billable_stream(txns).dtypes)["window_start"] == "timestamp_ntz"
+
+
+def test_digest_tells_rows_apart_as_a_comparison_does(spark):
+    """NULL differs from text, a value from its neighbour's, microseconds count, and -0.0 equals 0.0."""
+    pairs = [("a", None), (None, "a"), ("a,", "b"), ("a", ",b"), ("null", "x"), (None, "x")]
+    texts = spark.createDataFrame(pairs, "x string, y string")
+    assert texts.select(row_digest(["x", "y"])).distinct().count() == len(pairs)
+    other = spark.sql("SELECT timestamp_ntz'2025-01-01 00:00:00.000001' AS at, -0D AS amount UNION ALL "
+                      "SELECT timestamp_ntz'2025-01-01 00:00:00.000002', 0D UNION ALL "
+                      "SELECT timestamp_ntz'2025-01-01 00:00:00.000002', double('-0.0')")
+    assert other.select(row_digest(["at", "amount"])).distinct().count() == 2
+
+
+def test_fact_sends_each_ledger_row_as_a_digest(spark, data_root):
+    """The distinct of the ledgers compares digests, not all columns of the transactions."""
+    plan = build_plan(spark, data_root)
+    grouped = [line for line in plan.splitlines() if "HashAggregate" in line and "_row" in line]
+    assert grouped and not any("transactionreference" in line for line in grouped)
+
+
+def build_plan(spark, data_root) -> str:
+    fact = build_fact(SourceTables(spark, os.path.join(data_root, "sf0.001")))
+    return fact._jdf.queryExecution().executedPlan().toString()

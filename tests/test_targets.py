@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from profitloom.operators.load import SchemaDriftError
-from profitloom.operators.targets import CatalogTable, PartitionedFolder
+from profitloom.operators.targets import MOST_FILES, CatalogTable, PartitionedFolder
 
 from .conftest import spark_rows
 
@@ -148,3 +148,11 @@ def test_catalog_table_switches_whole_copies(spark):
     assert spark_rows(earlier) == spark_rows(rows(spark, START))  # a query that had begun keeps its files
     with pytest.raises(SchemaDriftError):
         table.refresh(rows(spark, [("a", 1, 9)]).drop("v"))
+
+
+def test_partition_of_many_files_is_gathered(spark, target):
+    """Each load adds a file to the day that it affects, until the day has too many."""
+    for i in range(MOST_FILES + 2):
+        target.refresh(rows(spark, [(f"n{i}", 1, i)]).coalesce(1), by_day=True)
+    assert len([f for f in files(target) if "key=1/" in f]) <= MOST_FILES
+    assert target.read().where("date_txn_created_key = 1").count() == MOST_FILES + 4
