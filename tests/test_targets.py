@@ -156,3 +156,17 @@ def test_partition_of_many_files_is_gathered(spark, target):
         target.refresh(rows(spark, [(f"n{i}", 1, i)]).coalesce(1), by_day=True)
     assert len([f for f in files(target) if "key=1/" in f]) <= MOST_FILES
     assert target.read().where("date_txn_created_key = 1").count() == MOST_FILES + 4
+
+
+def test_rows_that_lie_by_day_are_written_without_a_shuffle(spark, target):
+    """A fact that is read from its day files and published again stays in the tasks that read it."""
+    copy = PartitionedFolder(spark, f"{target.path}-copy")
+    stages = {}
+    for by_day in (False, True):
+        group = f"copy-{uuid.uuid4().hex}"
+        spark.sparkContext.setJobGroup(group, "copy")
+        copy.replace(target.read(), by_day=by_day)
+        tracker = spark.sparkContext.statusTracker()
+        stages[by_day] = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        assert spark_rows(copy.read()) == spark_rows(target.read())
+    assert len(stages[True]) == 1 < len(stages[False])
