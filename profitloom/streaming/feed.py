@@ -19,10 +19,14 @@ def feed_glob(source_dir: str, name: str = TXN) -> str:
     return glob.escape(path[:-1]) + "[" + path[-1] + "]"
 
 
-def txn_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """``wallet_txns`` as a stream in file order, typed like the batch reader."""
+def txn_stream(spark: SparkSession, source_dir: str, bytes_per_batch: int = 2**30) -> DataFrame:
+    """``wallet_txns`` as a stream in file order, typed like the batch reader.
+
+    A micro-batch takes files up to ``bytes_per_batch``, so that a feed of many
+    small files doesn't pay for a whole update of the target with each of them.
+    """
     schema = read_raw(spark, source_dir, TXN).schema
-    raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
+    raw = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(
         feed_glob(source_dir)
     )
     return conform_source(raw, TXN)

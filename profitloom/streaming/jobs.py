@@ -140,14 +140,15 @@ def streaming_fact_upsert(spark: SparkSession, source_dir: str, home: str | None
         ids = arrived.select(F.col("id").alias("_id")).unionByName(
             seen.join(dks, F.col("txndetailsid") == F.col("_dk"), "left_semi").select(F.col("id").alias("_id"))
         ).distinct()
-        affected = seen.join(ids, F.col("id") == F.col("_id"), "left_semi")
         tables = static.with_table(TXN, seen)
+        # The first batch holds all that was seen.
+        affected = seen.join(ids, F.col("id") == F.col("_id"), "left_semi") if fact.exists() else None
         started = batch_time(spark, os.path.join(home, "batch_times"), batch_id)
         fresh = fact_rows(tables, run_ts, new_run_id(), txns=affected, loaded_at=started)
         if fact.exists():
-            fact.refresh(fresh)
+            fact.refresh(fresh, by_day=True)
         else:
-            fact.replace(fresh)
+            fact.replace(fresh, by_day=True)
 
     query = (
         txn_stream(spark, source_dir)

@@ -51,3 +51,14 @@ def test_replayed_batch_keeps_its_time(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="profitloom-stream-"), "times")
     first, second = jobs.batch_time(spark, folder, 0), jobs.batch_time(spark, folder, 1)
     assert first < second and jobs.batch_time(spark, folder, 0) == first
+
+
+def test_small_files_share_a_micro_batch(spark, data_root):
+    """A feed of many small files updates the table once, not once for each file."""
+    folder = tempfile.mkdtemp(prefix="profitloom-feed-")
+    txns = spark.read.parquet(os.path.join(data_root, "sf0.001", "wallet_txns.parquet"))
+    txns.repartition(6).write.parquet(os.path.join(folder, "wallet_txns.parquet"))
+    home = tempfile.mkdtemp(prefix="profitloom-stream-")
+    got = jobs.streaming_hourly_billable(spark, folder, home)
+    assert spark_rows(got) == spark_rows(jobs.hourly_billable_stream(SourceTables(spark, folder).txns))
+    assert len(os.listdir(os.path.join(home, "table"))) == 1
