@@ -25,6 +25,9 @@ from ..session import work_dir
 SNAPSHOT_PREFIX = "snapshot="
 SUCCESS_MARKER = "_SUCCESS"
 
+# Most of a fact row are ids in hexadecimal digits, which zstd stores in about half their length.
+COMPRESSION = "zstd"
+
 
 class SchemaDriftError(ValueError):
     """The batch's columns differ from the target's; nothing was written."""
@@ -69,7 +72,7 @@ def publish(df: DataFrame, target: str, run_id: str | None = None) -> str:
     """
     name = f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{run_id or uuid.uuid4().hex}"
     path = f"{target.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
     return path
 
 
@@ -78,7 +81,7 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
     """``rows`` computed once and read from Parquet files, which go when the block ends."""
     spark = rows.sparkSession
     path = f"{work_dir(spark)}/profitloom/stored-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("compression", COMPRESSION).parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:

@@ -2,8 +2,10 @@
 
 All lookups are left joins: no match gives NULL columns and several matches
 give several rows. Dimensions whose size is fixed (calendar, clock, rate
-cards, wallet products) are broadcast; dimensions that grow with the data go
-through ``skew.left_lookup``, which keeps NULL keys from meeting in one task.
+cards, wallet products) are broadcast. Wallets, staff and clients grow with the
+data: they are counted and broadcast while every task can hold them, so that the
+transactions stay where they are. Larger ones are joined by a shuffle, in which
+``skew.left_lookup`` keeps NULL keys from meeting in one task.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from ..functions.keys import calendar_date, client_ref, minute_text
 from ..functions.money import MONEY, RATE
 from ..sources.fee_text import parse_decimal_text
 from .filters import SEND_BANK_PAYMENT, SEND_SME_DEPOSIT, SEND_SME_PAYROLL_DEPOSIT
-from .skew import left_lookup
+from .skew import fits_every_task, left_lookup
 
 # ---------------------------------------------------------------- dimensions
 
@@ -109,9 +111,10 @@ def payout_lines(disbursements: DataFrame, vat_type: str = RATE) -> DataFrame:
 
 def resolve_wallet(rows: DataFrame, wallets: DataFrame) -> DataFrame:
     """Add the current wallet version: wallet_key, w_walletnumber, w_profileid, w_partnerid."""
-    return left_lookup(rows, current_wallets(wallets), [("walletdetailsid", "w_walletid")]).drop(
-        "w_walletid"
-    )
+    current = current_wallets(wallets)
+    return left_lookup(
+        rows, current, [("walletdetailsid", "w_walletid")], fixed_size=fits_every_task(current)
+    ).drop("w_walletid")
 
 
 def resolve_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -133,14 +136,16 @@ def resolve_employee(
     """
     at_col = F.col(at)
     within = (F.col("s_start") <= at_col) & (at_col <= F.col("s_end"))
-    return left_lookup(rows, staff_dim(staff), [("w_walletnumber", "s_mobile")], within).drop(
-        "s_mobile", "s_start", "s_end"
-    )
+    return left_lookup(
+        rows, staff_dim(staff), [("w_walletnumber", "s_mobile")], within, fixed_size=fits_every_task(staff)
+    ).drop("s_mobile", "s_start", "s_end")
 
 
 def resolve_client(rows: DataFrame, clients: DataFrame) -> DataFrame:
     """Add client_key for the ``client_ref`` column."""
-    return left_lookup(rows, client_dim(clients), [("client_ref", "c_clientid")]).drop("c_clientid")
+    return left_lookup(
+        rows, client_dim(clients), [("client_ref", "c_clientid")], fixed_size=fits_every_task(clients)
+    ).drop("c_clientid")
 
 
 ROLES = {

@@ -56,8 +56,9 @@ def left_lookup(
     """Left join ``big`` to ``dim`` on ``big[b] == dim[d]`` for each pair in ``on``, plus ``extra``.
 
     Column names of ``dim`` must not clash with those of ``big``.
-    ``fixed_size`` marks a dimension whose row count does not grow with the data
-    (a calendar, a rate card); it is broadcast. Otherwise NULL keys are salted.
+    ``fixed_size`` marks a dimension that every task can hold, because it does not
+    grow with the data (a calendar, a rate card) or because its counted rows are few;
+    it is broadcast. Otherwise NULL keys are salted.
     ``salt_by`` names the big-side columns hashed into the salt (default: all of
     them).
     """
@@ -77,6 +78,11 @@ def left_lookup(
     return big.join(dim, cond & (F.col(SALT) == F.col(DIM_SALT)), "left").drop(SALT, DIM_SALT)
 
 
+def fits_every_task(dim: DataFrame) -> bool:
+    """Whether the counted rows of a dimension are so few that each task can hold them."""
+    return dim.count() <= FEW_KEYS
+
+
 def having(rows: DataFrame, column: str, keys: DataFrame, exact: bool = True) -> DataFrame:
     """The rows whose ``column`` is among ``keys``, a frame of one column.
 

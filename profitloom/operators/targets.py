@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.identity import new_run_id
-from .load import check_no_drift, keyed_upsert, publish
+from .load import COMPRESSION, check_no_drift, keyed_upsert, publish
 from .skew import FEW_KEYS
 
 DAY = "date_txn_created_key"
@@ -99,7 +99,7 @@ class PartitionedFolder:
         check_no_drift(current.schema, batch.schema)
         run = self._new_run(run_id)
         # The batch is computed once; its keys, its days and its rows are read from here.
-        (batch if by_day else self._gathered(batch)).write.parquet(f"{run}/batch")
+        (batch if by_day else self._gathered(batch)).write.option("compression", COMPRESSION).parquet(f"{run}/batch")
         batch = self.spark.read.schema(batch.schema).parquet(f"{run}/batch").select(*current.columns)
         keys = batch.select(F.col(KEY).alias("_key"))
         if also is not None:
@@ -167,7 +167,7 @@ class PartitionedFolder:
         return rows.hint("rebalance", F.col(self.column))
 
     def _write(self, rows: DataFrame, run: str) -> None:
-        rows.write.partitionBy(self.column).parquet(f"{run}/new")
+        rows.write.option("compression", COMPRESSION).partitionBy(self.column).parquet(f"{run}/new")
 
     def _new_run(self, run_id: str | None) -> str:
         return f"{self.path}/_loads/{time.time_ns():020d}-{run_id or new_run_id()}"

@@ -132,6 +132,12 @@ def test_fact_sends_each_ledger_row_as_a_digest(spark, data_root):
     assert grouped and not any("transactionreference" in line for line in grouped)
 
 
+def test_transactions_are_not_shuffled_for_small_dimensions(splitting, data_root):
+    """Wallets, staff and clients that fit into every task come to the transactions, whatever Spark estimates."""
+    shuffles = [line for line in build_plan(splitting, data_root).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any(key in line for line in shuffles for key in ("walletdetailsid", "w_walletnumber", "client_ref"))
+
+
 def build_plan(spark, data_root) -> str:
     fact = build_fact(SourceTables(spark, os.path.join(data_root, "sf0.001")))
     return fact._jdf.queryExecution().executedPlan().toString()

@@ -51,6 +51,11 @@ def test_refresh_writes_affected_partitions_only(spark, target):
     assert marked == {"a", "b", "c"}
 
 
+def test_loads_write_zstd(target, spark):
+    target.refresh(rows(spark, [("b", 1, 20)]))
+    assert files(target) and all(f.endswith(".zstd.parquet") for f in files(target))
+
+
 def test_rows_move_into_and_out_of_the_partition_without_a_day(spark, target):
     written = target.refresh(rows(spark, [("d", 3, 40), ("a", None, 10)]))
     assert len(written) == 3
