@@ -9,7 +9,7 @@ one pass over the fact, so every check reads the fact once and shuffles only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import SourceTables
@@ -113,9 +113,30 @@ def cardinality_violations(usage: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
+def key_violations(fact: DataFrame, tables: SourceTables) -> DataFrame:
+    """Per key column the used values without a parent row (foreign_key) and with several (many_to_one).
+
+    Used values and parent keys are counted together in one shuffle, which holds
+    digests instead of the keys.
+    """
+    def keys(value: str, column: str) -> Column:
+        return F.struct(F.lit(column).alias("column_name"), F.col(value).cast("string").alias("key_value"))
+
+    def digests(rows: DataFrame, used: int) -> DataFrame:
+        rows = rows.select("k.*").where(F.col("key_value").isNotNull())
+        return rows.select("column_name", F.unhex(F.md5("key_value")).alias("key"), F.lit(used).alias("used"), F.lit(1 - used).alias("parent"))
+
+    both = digests(fact.select(F.explode(F.array(*[keys(c, c) for c, _, _ in FOREIGN_KEYS])).alias("k")), 1)
+    for column, table, parent_col in FOREIGN_KEYS:
+        both = both.unionByName(digests(tables.raw(table).select(keys(parent_col, column).alias("k")), 0))
+    per_key = both.groupBy("column_name", "key").agg(F.max("used").alias("used"), F.sum("parent").alias("parents"))
+    return per_key.where("used = 1").groupBy("column_name").agg(
+        F.count_if(F.col("parents") == 0).alias("foreign_key"), F.count_if(F.col("parents") > 1).alias("many_to_one"))
+
+
 def quality_report(fact: DataFrame, tables: SourceTables) -> DataFrame:
     """Violations per check and column: 2 id checks plus a foreign-key and a many-to-one check per key column."""
-    ids = fact.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    ids = fact.groupBy(F.unhex(F.md5("id")).alias("id")).agg(F.count(F.lit(1)).alias("n"))
     id_checks = ids.agg(
         F.sum(F.when(F.col("id").isNull(), F.col("n")).otherwise(F.lit(0))).alias("not_null"),
         F.count(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.lit(1))).alias("unique"),
@@ -128,18 +149,11 @@ def quality_report(fact: DataFrame, tables: SourceTables) -> DataFrame:
                      F.col("unique").cast("bigint").alias("violations")),
         )).alias("r")
     ).select("r.*")
-    usage = fact_key_usage(fact)
-    parents = parent_key_counts(tables)
-    orphans = orphan_keys(usage, parents).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    many = cardinality_violations(usage, parents).groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    spark = fact.sparkSession
-    checks = spark.createDataFrame(
-        [(chk, col) for chk in ("foreign_key", "many_to_one") for col, _, _ in FOREIGN_KEYS],
-        "check_name string, column_name string",
-    )
-    found = orphans.select(F.lit("foreign_key").alias("check_name"), "column_name", "n").unionByName(
-        many.select(F.lit("many_to_one").alias("check_name"), "column_name", "n")
-    )
+    kinds = ("foreign_key", "many_to_one")
+    found = key_violations(fact, tables).select("column_name", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("check_name"), F.col(kind).alias("n")) for kind in kinds])).alias("r")).select("column_name", "r.*")
+    checks = fact.sparkSession.createDataFrame(
+        [(kind, col) for kind in kinds for col, _, _ in FOREIGN_KEYS], "check_name string, column_name string")
     key_rows = checks.join(found, ["check_name", "column_name"], "left").select(
         "check_name", "column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations")
     )

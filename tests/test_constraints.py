@@ -55,6 +55,14 @@ def test_report_counts_each_fault(sound, damaged, tables):
     assert quality.quality_report(sound, tables).count() == 24
 
 
+def test_report_counts_keys_in_one_shuffle(spark, sound, tables):
+    """Used and parent keys meet in a single exchange; the transactions' keys are most of what a report sends."""
+    plan = quality.key_violations(sound, tables)._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange hashpartitioning" in line and " key#" in line for line in plan.splitlines()) == 1
+    report = quality.quality_report(sound, tables)._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "key_value" in line for line in report.splitlines())
+
+
 def test_orphans_and_doubled_parents(damaged, tables):
     usage, parents = quality.fact_key_usage(damaged), quality.parent_key_counts(tables)
     assert {tuple(r) for r in quality.orphan_keys(usage, parents).collect()} == {
