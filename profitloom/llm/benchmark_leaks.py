@@ -37,7 +37,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     shingled = with_shingles(docs, "text", "found")
     hits = shingled.select("text_key", F.explode(F.filter("found", lambda h: h <= F.lit(max(limits, default=-(2**63))))).alias("shingle"))
     candidates = stored(hits.join(small_side(sketches), "shingle").select("text_key", "item_key").distinct(), "candidates")
-    texts = docs.join(candidates.groupBy("text_key").agg(F.collect_set("item_key").alias("keys")), "text_key")
+    # Few texts are candidates: their keys go to the documents, which are not shuffled for them.
+    texts = docs.join(small_side(candidates.groupBy("text_key").agg(F.collect_set("item_key").alias("keys"))), "text_key")
     texts = with_shingles(texts, "text", "found").select("doc_id", "text_key", F.array_distinct("found").alias("found"), F.explode("keys").alias("item_key"))
     pairs = texts.join(small_side(items), "item_key").withColumn("n_shared", F.size(F.array_intersect("item", "found")))
     pairs = pairs.where(F.col("n_shared") * 100 >= F.col("n") * LEAST_PERCENT)

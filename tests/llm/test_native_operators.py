@@ -36,6 +36,23 @@ def test_leaks_against_all_pairs(spark):
     assert find_leaks(frames[0].limit(0), frames[1]).count() == find_leaks(frames[0], frames[1].limit(0)).count() == 0
 
 
+def test_leaks_do_not_shuffle_documents(spark):
+    """The few candidates come to the documents even where Spark itself would broadcast nothing."""
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('one two three four five six ', id) AS text")
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in names}
+    try:
+        for k in names:
+            spark.conf.set(k, "-1")
+        found = find_leaks(docs, items)
+        assert found.count() == 40
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_licenses(spark):
     r = random.Random(4)
     say = lambda n: " ".join(r.choice("abcdefgh") + str(r.randrange(50)) for _ in range(n))
