@@ -141,3 +141,10 @@ def test_transactions_are_not_shuffled_for_small_dimensions(splitting, data_root
 def build_plan(spark, data_root) -> str:
     fact = build_fact(SourceTables(spark, os.path.join(data_root, "sf0.001")))
     return fact._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ledgers_are_shuffled_once(splitting, data_root):
+    """The distinct of a ledger leaves its rows where the transactions meet them."""
+    shuffles = [line for line in build_plan(splitting, data_root).splitlines() if "Exchange hashpartitioning" in line]
+    for ledger in ("c_dk", "v_dk"):
+        assert len([line for line in shuffles if ledger in line]) == 1
