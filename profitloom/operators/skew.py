@@ -26,6 +26,9 @@ NULL_SPREAD = 2**30
 # So many keys fit into the memory of every task: about 100 bytes each.
 FEW_KEYS = 1_000_000
 
+# So many words of 64 bits mark the hashes of any number of keys.
+MARK_WORDS = 2**20
+
 SALT = "_salt"
 DIM_SALT = "_dim_salt"
 
@@ -83,16 +86,54 @@ def fits_every_task(dim: DataFrame) -> bool:
     return dim.count() <= FEW_KEYS
 
 
+def key_marks(keys: DataFrame, column: str) -> tuple[DataFrame, Column]:
+    """A small frame that marks the hashes of ``keys``, and the condition that ``column`` may be among them.
+
+    Every key meets the condition, and so do a few others: one in ten with seven
+    million keys. However many keys there are, the marks are at most
+    ``MARK_WORDS`` rows of 64 bits, which every task can hold.
+    """
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(64 * MARK_WORDS))
+
+    def word(name: str) -> Column:
+        return F.shiftright(place(name), 6)
+
+    def bit(name: str) -> Column:
+        return F.pmod(place(name), F.lit(64)).cast("int")
+
+    marks = keys.groupBy(word("_wanted").alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit("_wanted"))).alias("_bits"))
+    return F.broadcast(marks), (word(column) == F.col("_word")) & (F.getbit("_bits", bit(column)) == 1)
+
+
 def having(rows: DataFrame, column: str, keys: DataFrame, exact: bool = True) -> DataFrame:
     """The rows whose ``column`` is among ``keys``, a frame of one column.
 
     Keys are counted first. Up to ``FEW_KEYS`` go to every task, so that
     ``rows``, which may be a whole history, are filtered where they are read.
-    Without ``exact``, more keys leave the rows as they are: a later join drops
-    the others anyway, and it shuffles less than a filter of whole rows.
+    Of more keys every task gets the marks, and only rows that meet these are
+    shuffled. Without ``exact`` they are the result: a later join drops the
+    few others anyway.
+    """
+    keys = keys.toDF("_wanted").where(F.col("_wanted").isNotNull()).distinct()
+    wanted = F.col(column) == F.col("_wanted")
+    if keys.count() <= FEW_KEYS:
+        return rows.join(F.broadcast(keys), wanted, "left_semi")
+    near = rows.join(*key_marks(keys, column), "left_semi")
+    return near.join(keys, wanted, "left_semi") if exact else near
+
+
+def lacking(rows: DataFrame, column: str, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose ``column`` is NULL or not among ``keys``, in two parts.
+
+    Those of the first part stay where they are read. The second part, which is
+    only there with more than ``FEW_KEYS`` keys, was shuffled: rows that meet
+    the marks of the keys, but have none of them.
     """
     keys = keys.toDF("_wanted").where(F.col("_wanted").isNotNull()).distinct()
-    few = keys.count() <= FEW_KEYS
-    if not few and not exact:
-        return rows
-    return rows.join(F.broadcast(keys) if few else keys, F.col(column) == F.col("_wanted"), "left_semi")
+    wanted = F.col(column) == F.col("_wanted")
+    if keys.count() <= FEW_KEYS:
+        return rows.join(F.broadcast(keys), wanted, "left_anti"), None
+    marks = key_marks(keys, column)
+    return rows.join(*marks, "left_anti"), rows.join(*marks, "left_semi").join(keys, wanted, "left_anti")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.identity import new_run_id
 from .load import COMPRESSION, check_no_drift, keyed_upsert, publish
-from .skew import FEW_KEYS
+from .skew import having, lacking
 
 DAY = "date_txn_created_key"
 KEY = "txn_key"
@@ -105,19 +105,23 @@ class PartitionedFolder:
         if also is not None:
             keys = keys.unionByName(also.select(F.col(KEY).alias("_key")))
         keys = keys.where(F.col("_key").isNotNull()).distinct()
-        few = keys.count() <= FEW_KEYS
-        keys = F.broadcast(keys) if few else keys
-        held = current.join(keys, F.col(KEY) == F.col("_key"), "left_semi").select(self.column)
+        # Most keys of a load are new, so the few that have rows already decide how the others are kept.
+        held = having(current.select(KEY, self.column), KEY, keys).distinct()
+        held.write.parquet(f"{run}/held")
+        held = self.spark.read.schema(held.schema).parquet(f"{run}/held")
         # At most one value for each day of the calendar.
-        days = [r[0] for r in held.unionByName(batch.select(self.column)).distinct().collect()]
+        days = [r[0] for r in held.select(self.column).unionByName(batch.select(self.column)).distinct().collect()]
         if days:
-            kept = current.where(self._among(days)).join(keys, F.col(KEY) == F.col("_key"), "left_anti")
-            # Few keys are dropped where the rows are read, which leaves those of a day together.
+            kept, moved = lacking(current.where(self._among(days)), KEY, held.select(KEY))
+            # Rows that are kept where they are read leave those of a day together.
             files = Counter(file.split("/")[-2] for file in current.inputFiles())
-            together = few and max(files[self._name(d)] for d in days) <= MOST_FILES
-            self._write((kept if together else self._gathered(kept)).unionByName(batch), run)
+            together = max(files[self._name(d)] for d in days) <= MOST_FILES
+            kept = kept if together else self._gathered(kept)
+            kept = kept if moved is None else kept.unionByName(self._gathered(moved))
+            self._write(kept.unionByName(batch), run)
             self._switch(run, current.schema, [n for n in self.partitions() if n in {self._name(d) for d in days}])
-        self._fs.delete(self._path(f"{run}/batch"), True)  # written by this very call
+        for part in ("batch", "held"):
+            self._fs.delete(self._path(f"{run}/{part}"), True)  # written by this very call
         return sorted(self._name(d) for d in days)
 
     def replace_range(self, rows: DataFrame, first: int, last: int, run_id: str | None = None) -> list[str]:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from profitloom.functions.identity import row_digest
+from profitloom.operators import skew
 from profitloom.operators.measures import attach_ledgers
 from profitloom.operators.skew import left_lookup
 from profitloom.plans import reports
@@ -143,6 +144,26 @@ def build_plan(spark, data_root) -> str:
     return fact._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def many_keys(monkeypatch):
+    """Ten keys are already too many for every task."""
+    monkeypatch.setattr(skew, "FEW_KEYS", 9)
+
+
+def test_many_keys_still_filter_where_rows_are_read(spark, many_keys):
+    """A batch of many keys must not price the whole history again."""
+    rows = spark.range(20_000).selectExpr("IF(id % 100 = 0, NULL, concat('k', id)) AS k", "id")
+    keys = spark.range(0, 60_000, 4).selectExpr("IF(id % 8 = 0, NULL, concat('k', id)) AS k")
+    wanted = [r.id for r in rows.collect() if r.k is not None and r.id % 8 == 4]
+    assert sorted(r.id for r in skew.having(rows, "k", keys).collect()) == wanted
+    near = {r.id for r in skew.having(rows, "k", keys, exact=False).collect()}
+    assert near >= set(wanted) and len(near) < 1.1 * len(wanted)
+    kept, moved = skew.lacking(rows, "k", keys)
+    stay = [r.id for r in kept.collect()]
+    assert sorted(stay + [r.id for r in moved.collect()]) == sorted(set(range(20_000)) - set(wanted))
+    assert len(stay) > 0.9 * (20_000 - len(wanted))
+
+
 def test_ledgers_are_shuffled_once(splitting, data_root):
     """The distinct of a ledger leaves its rows where the transactions meet them."""
     shuffles = [line for line in build_plan(splitting, data_root).splitlines() if "Exchange hashpartitioning" in line]

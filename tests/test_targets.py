@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 
+from profitloom.operators import skew
 from profitloom.operators.load import SchemaDriftError
 from profitloom.operators.targets import MOST_FILES, CatalogTable, PartitionedFolder
 
@@ -175,3 +176,14 @@ def test_rows_that_lie_by_day_are_written_without_a_shuffle(spark, target):
         stages[by_day] = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
         assert spark_rows(copy.read()) == spark_rows(target.read())
     assert len(stages[True]) == 1 < len(stages[False])
+
+
+def test_load_of_many_new_keys_leaves_stored_rows_in_place(spark, target, monkeypatch):
+    """Only keys that have rows already are looked for among the stored ones, and these may be many as well."""
+    sent = [(f"n{i}", 1, i) for i in range(20)] + [("b", 1, 20), (None, 1, 0)]
+    want = [r for r in START if r[0] != "b"] + sent
+    for most in (2, 0):
+        monkeypatch.setattr(skew, "FEW_KEYS", most)
+        assert target.refresh(rows(spark, sent)) == ["date_txn_created_key=1"]
+        assert spark_rows(target.read()) == spark_rows(rows(spark, want))
+        target.undo()
