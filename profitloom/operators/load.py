@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.identity import EMPTY_MARK, ts_literal
 from ..session import work_dir
+from .skew import having, lacking
 
 SNAPSHOT_PREFIX = "snapshot="
 SUCCESS_MARKER = "_SUCCESS"
@@ -128,11 +129,12 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, key: str = "txn_key") -> D
     """Target rows whose key is not in the batch, plus every batch row (columns matched by name).
 
     A NULL key in the batch replaces nothing; all batch rows of a key are kept.
+    Only keys that the target holds are looked for in its rows, as most of a batch are new.
+    The batch is read several times, so it should be stored.
     """
     batch = batch.select(*target.columns)
-    keys = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("_batch_key")).distinct()
-    kept = target.join(keys, F.col(key) == F.col("_batch_key"), "left_anti")
-    return kept.unionByName(batch)
+    kept, moved = lacking(target, key, having(target.select(key), key, batch.select(key)))
+    return (kept if moved is None else kept.unionByName(moved)).unionByName(batch)
 
 
 def schema_differences(target: StructType, batch: StructType) -> list[tuple[str, str | None, str | None]]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..functions.identity import new_run_id
-from .load import COMPRESSION, check_no_drift, keyed_upsert, publish
+from .load import COMPRESSION, check_no_drift, keyed_upsert, publish, stored
 from .skew import having, lacking
 
 DAY = "date_txn_created_key"
@@ -271,7 +271,8 @@ class CatalogTable:
         check_no_drift(current.schema, batch.schema)
         if also is not None:
             current = current.join(also.select(F.col(KEY).alias("_key")).distinct(), F.col(KEY) == F.col("_key"), "left_anti")
-        self.replace(keyed_upsert(current, batch, KEY), run_id)
+        with stored(batch) as batch:
+            self.replace(keyed_upsert(current, batch, KEY), run_id)
 
 
 Target = PartitionedFolder | CatalogTable

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.identity import row_digest
 from profitloom.operators import skew
+from profitloom.operators.load import keyed_upsert
 from profitloom.operators.measures import attach_ledgers
 from profitloom.operators.skew import left_lookup
 from profitloom.plans import reports
@@ -169,3 +170,12 @@ def test_ledgers_are_shuffled_once(splitting, data_root):
     shuffles = [line for line in build_plan(splitting, data_root).splitlines() if "Exchange hashpartitioning" in line]
     for ledger in ("c_dk", "v_dk"):
         assert len([line for line in shuffles if ledger in line]) == 1
+
+
+def test_upsert_leaves_the_target_rows_where_they_are(splitting):
+    """Keys that come to the rows spare a shuffle of the whole target, whatever Spark estimates."""
+    target = splitting.range(1000).selectExpr("concat('k', id) AS txn_key", "id AS v")
+    batch = splitting.range(999, 1100).selectExpr("concat('k', id) AS txn_key", "-id AS v")
+    merged = keyed_upsert(target, batch)
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.count() == 1100 and merged.where("v = 999").isEmpty()
