@@ -14,7 +14,7 @@ from ..functions.identity import DEFAULT_RUN_TS, new_run_id
 from ..operators.filters import SEND_BANK_PAYMENT, SEND_SME_DEPOSIT, SEND_SME_PAYROLL_DEPOSIT
 from ..operators.load import stored
 from ..operators.rules import COST_COLUMNS, REVENUE_COLUMNS, cost_ledger_rows, priced_rows, revenue_ledger_rows
-from ..operators.skew import having
+from ..operators.skew import having, lacking
 from ..operators.targets import PartitionedFolder, Target
 from ..session import work_dir
 from ..sources.tables import BANK_TRANSFERS, DISBURSEMENTS, TXN, SourceTables, read_raw
@@ -136,12 +136,13 @@ def remove_deleted(tables: SourceTables, deleted: DataFrame, fact: Target, run_t
     a details id of a deleted one is priced again without it. Returns the tables
     without the deleted rows; applied to those, the same deletions change nothing.
     """
-    gone = deleted.select(F.col("id").alias("txn_key")).where(F.col("txn_key").isNotNull()).distinct()
-    source = tables.raw(TXN)
-    removed = source.join(gone, F.col("id") == F.col("txn_key"), "left_semi")
-    remaining = tables.with_table(TXN, source.join(gone, F.col("id") == F.col("txn_key"), "left_anti"))
-    shared = removed.where(F.col("txndetailsid").isNotNull()).select(F.col("txndetailsid").alias("_details")).distinct()
-    keys = remaining.txns.join(shared, F.col("txndetailsid") == F.col("_details"), "left_semi")
+    source, gone = tables.raw(TXN), deleted.select("id")
+    removed = having(source.select("id", "txndetailsid"), "id", gone)
+    # Most of the history stays where it is read; only rows that may be deleted ones are shuffled.
+    kept, others = lacking(source, "id", gone)
+    remaining = tables.with_table(TXN, kept if others is None else kept.unionByName(others))
+    kept, others = lacking(source.select("id", "txndetailsid"), "id", gone)
+    keys = having(kept if others is None else kept.unionByName(others), "txndetailsid", removed.select("txndetailsid"))
     removed_keys = removed.select(F.col("id").alias("txn_key")).distinct()
     replace_transactions(remaining, fact, keys.select(F.col("id").alias("txn_key")), run_ts, loaded_at, gone=removed_keys)
     return remaining

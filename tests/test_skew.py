@@ -13,7 +13,7 @@ from profitloom.operators import skew
 from profitloom.operators.load import keyed_upsert
 from profitloom.operators.measures import attach_ledgers
 from profitloom.operators.skew import left_lookup
-from profitloom.plans import reports
+from profitloom.plans import corrections, reports
 from profitloom.plans.fact import build_fact
 from profitloom.sources.tables import SourceTables
 from profitloom.streaming.jobs import hourly_billable_stream
@@ -179,3 +179,19 @@ def test_upsert_leaves_the_target_rows_where_they_are(splitting):
     merged = keyed_upsert(target, batch)
     assert "SortMergeJoin" not in merged._jdf.queryExecution().executedPlan().toString()
     assert merged.count() == 1100 and merged.where("v = 999").isEmpty()
+
+
+def plan_of(rows) -> list[str]:
+    return rows._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_deletions_leave_the_history_where_it_is_read(splitting, data_root):
+    class Unchanged:
+        def refresh(self, *args, **kwargs):
+            pass
+
+    tables = SourceTables(splitting, os.path.join(data_root, "sf0.001"))
+    deleted = tables.txns.where("id LIKE '%7'")
+    remaining = corrections.remove_deleted(tables, deleted, Unchanged()).txns
+    assert not any("SortMergeJoin" in line for line in plan_of(remaining))
+    assert remaining.count() == tables.txns.count() - deleted.count()
