@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
 from ..sources.tables import SourceTables
+from .skew import having
 
 # Fact column -> (parent table, parent column).
 FOREIGN_KEYS: list[tuple[str, str, str]] = [
@@ -113,24 +115,32 @@ def cardinality_violations(usage: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def key_violations(fact: DataFrame, tables: SourceTables) -> DataFrame:
-    """Per key column the used values without a parent row (foreign_key) and with several (many_to_one).
+def _key_digests(rows: DataFrame, keys: dict[str, str], *others: str) -> DataFrame:
+    """(column_name, key) for each key column and its value in ``rows``, as a digest; NULL values are left out."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.col(value).cast("string").alias("key_value"))
+        for column, value in keys.items()]))
+    return rows.select(*others, pairs.alias("k")).select(*others, "k.*").where(F.col("key_value").isNotNull()).select(
+        *others, "column_name", F.unhex(F.md5("key_value")).alias("key"))
+
+
+def used_keys(fact: DataFrame, tables: SourceTables) -> DataFrame:
+    """(column_name, key, parents) for every value used in the fact's key columns: its digest and number of parent rows.
 
     Used values and parent keys are counted together in one shuffle, which holds
     digests instead of the keys.
     """
-    def keys(value: str, column: str) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), F.col(value).cast("string").alias("key_value"))
-
-    def digests(rows: DataFrame, used: int) -> DataFrame:
-        rows = rows.select("k.*").where(F.col("key_value").isNotNull())
-        return rows.select("column_name", F.unhex(F.md5("key_value")).alias("key"), F.lit(used).alias("used"), F.lit(1 - used).alias("parent"))
-
-    both = digests(fact.select(F.explode(F.array(*[keys(c, c) for c, _, _ in FOREIGN_KEYS])).alias("k")), 1)
+    both = _key_digests(fact, {c: c for c, _, _ in FOREIGN_KEYS}).select("*", F.lit(1).alias("used"), F.lit(0).alias("parent"))
     for column, table, parent_col in FOREIGN_KEYS:
-        both = both.unionByName(digests(tables.raw(table).select(keys(parent_col, column).alias("k")), 0))
+        parents = _key_digests(tables.raw(table), {column: parent_col})
+        both = both.unionByName(parents.select("*", F.lit(0).alias("used"), F.lit(1).alias("parent")))
     per_key = both.groupBy("column_name", "key").agg(F.max("used").alias("used"), F.sum("parent").alias("parents"))
-    return per_key.where("used = 1").groupBy("column_name").agg(
+    return per_key.where("used = 1").drop("used")
+
+
+def key_violations(fact: DataFrame, tables: SourceTables) -> DataFrame:
+    """Per key column the used values without a parent row (foreign_key) and with several (many_to_one)."""
+    return used_keys(fact, tables).groupBy("column_name").agg(
         F.count_if(F.col("parents") == 0).alias("foreign_key"), F.count_if(F.col("parents") > 1).alias("many_to_one"))
 
 
@@ -177,26 +187,26 @@ def audit(fact: DataFrame, tables: SourceTables) -> DataFrame:
     """The transactions whose stored fact rows break a constraint, and those without any row.
 
     One row per (check, column, transaction) with the number of its rows concerned.
-    Orphan values are found on the distinct key values first, so that only those
-    few meet the rows of the fact again.
+    Repeated ids and orphan values are found first, by digests, so that only
+    rows that may hold one of them are shuffled with their transactions.
     """
-    def findings(rows: DataFrame, check: str, column: str) -> DataFrame:
-        return rows.select(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), "txn_key")
-
-    repeated = fact.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).count().where("count > 1")
-    orphans = orphan_keys(fact_key_usage(fact), parent_key_counts(tables)).select("column_name", "key_value")
-    keys = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("key_value")) for c, _, _ in FOREIGN_KEYS
-    ]))
-    held = fact.select("txn_key", keys.alias("k")).select("txn_key", "k.*").join(orphans, ["column_name", "key_value"], "left_semi")
+    def findings(rows: DataFrame, check: str, column: Column) -> DataFrame:
+        return rows.select(F.lit(check).alias("check_name"), column.alias("column_name"), "txn_key")
+
+    work_dir(tables.spark)
+    ids = fact.where(F.col("id").isNotNull()).select(F.unhex(F.md5("id")).alias("_id"), "txn_key")
+    repeated = ids.groupBy("_id").count().where("count > 1").select("_id").checkpoint()
+    key = F.struct("column_name", "key").alias("_key")
+    orphans = used_keys(fact, tables).where("parents = 0").select(key).checkpoint()
+    held = _key_digests(fact, {c: c for c, _, _ in FOREIGN_KEYS}, "txn_key").select("txn_key", "column_name", key)
     broken = (
-        findings(fact.where(F.col("id").isNull()), "not_null", "id")
-        .unionByName(findings(fact.join(repeated, F.col("id") == F.col("_id"), "left_semi"), "unique", "id"))
-        .unionByName(held.select(F.lit("foreign_key").alias("check_name"), "column_name", "txn_key"))
+        findings(fact.where(F.col("id").isNull()), "not_null", F.lit("id"))
+        .unionByName(findings(having(ids, "_id", repeated), "unique", F.lit("id")))
+        .unionByName(findings(having(held, "_key", orphans), "foreign_key", F.col("column_name")))
         .groupBy("check_name", "column_name", "txn_key")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
-    loaded = fact.select(F.col("txn_key").alias("_loaded")).distinct()
-    ids = tables.txns.select(F.col("id").alias("txn_key")).distinct()
-    missing = ids.join(loaded, F.col("txn_key") == F.col("_loaded"), "left_anti")
-    return broken.unionByName(findings(missing, "missing", "txn_key").withColumn("row_count", F.lit(0).cast("bigint")))
+    loaded = fact.select(F.unhex(F.md5("txn_key")).alias("_loaded")).distinct()
+    txns = tables.txns.select(F.col("id").alias("txn_key"))
+    missing = txns.join(loaded, F.unhex(F.md5("txn_key")) == F.col("_loaded"), "left_anti").distinct()
+    return broken.unionByName(findings(missing, "missing", F.lit("txn_key")).withColumn("row_count", F.lit(0).cast("bigint")))

@@ -76,6 +76,11 @@ def test_audit_names_the_transactions(damaged, tables):
         ("foreign_key", "date_txn_created_key", "C", 1), ("missing", "txn_key", "D", 0)}
 
 
+def test_audit_shuffles_digests_of_keys(damaged, tables):
+    plan = quality.audit(damaged, tables)._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange hashpartitioning" in line and "key_value" in line for line in plan.splitlines())
+
+
 def test_publishing_needs_a_sound_fact(spark, sound, damaged, tables):
     target = PartitionedFolder(spark, os.path.join(tempfile.mkdtemp(prefix="profitloom-target-"), "fact"))
     loads.guarded_publish(tables, sound, target)
