@@ -24,7 +24,7 @@ from ..operators.filters import (
     billable,
     is_billable,
 )
-from ..operators.rules import ROW_IDENTITY, cost_ledger_rows, priced_rows, revenue_ledger_rows
+from ..operators.rules import ROW_IDENTITY, cost_totals, priced_rows, revenue_totals
 from ..operators.skew import left_lookup
 from ..sources.fee_text import parse_decimal_text
 from ..sources.tables import TXN_COLUMN_NAMES, WALLETS, SourceTables
@@ -69,16 +69,15 @@ def fanout_transactions(spark: SparkSession, source_dir: str, run_ts: RunTs = DE
     ).distinct()
     priced = priced_rows(t, run_ts)
 
-    def ledger_counts(ledger: DataFrame, name: str) -> DataFrame:
-        per_dk = ledger.where(F.col("txndetailsid").isNotNull()).groupBy(F.col("txndetailsid").alias("l_dk")).agg(
-            F.count(F.lit(1)).alias("n")
-        )
+    def ledger_counts(totals: DataFrame, key: str, name: str) -> DataFrame:
+        per_dk = totals.groupBy(F.col(key).alias("l_dk")).agg(F.count(F.lit(1)).alias("n"))
         return details.join(per_dk, F.col("d_dk") == F.col("l_dk")).groupBy(F.col("d_id").alias(f"{name}_id")).agg(
             F.sum("n").alias(name)
         )
 
-    cost = ledger_counts(cost_ledger_rows(t, run_ts, priced), "cost_rows")
-    revenue = ledger_counts(revenue_ledger_rows(t, run_ts, priced), "revenue_rows")
+    # The totals have one row for each ledger row with a details id, and were shuffled for the fact already.
+    cost = ledger_counts(cost_totals(priced), "c_dk", "cost_rows")
+    revenue = ledger_counts(revenue_totals(priced), "v_dk", "revenue_rows")
     out = split.join(source, F.col("txn_key") == F.col("s_id"), "left")
     out = out.join(cost, F.col("txn_key") == F.col("cost_rows_id"), "left")
     out = out.join(revenue, F.col("txn_key") == F.col("revenue_rows_id"), "left")

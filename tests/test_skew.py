@@ -13,7 +13,7 @@ from profitloom.operators import skew
 from profitloom.operators.load import keyed_upsert
 from profitloom.operators.measures import attach_ledgers
 from profitloom.operators.skew import left_lookup
-from profitloom.plans import corrections, reports
+from profitloom.plans import corrections, diagnostics, reports
 from profitloom.plans.fact import build_fact
 from profitloom.sources.tables import SourceTables
 from profitloom.streaming.jobs import hourly_billable_stream
@@ -185,6 +185,11 @@ def plan_of(rows) -> list[str]:
     return rows._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_fanout_counts_ledger_rows_by_their_digests(splitting, data_root):
+    plan = plan_of(diagnostics.fanout_transactions(splitting, os.path.join(data_root, "sf0.001")))
+    assert not any("Aggregate" in line and "transactionreference" in line for line in plan)
+
+
 def test_deletions_leave_the_history_where_it_is_read(splitting, data_root):
     class Unchanged:
         def refresh(self, *args, **kwargs):
