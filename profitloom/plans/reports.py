@@ -26,7 +26,7 @@ from ..operators.rules import (
     revenue_ledger_rows,
     revenue_rows,
 )
-from ..operators.skew import left_lookup
+from ..operators.skew import having, left_lookup
 from ..sources.tables import SourceTables
 from .fact import build_fact
 
@@ -231,9 +231,10 @@ def cost_components_monthly(spark: SparkSession, source_dir: str, run_ts: RunTs
 def pending_advice_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue, cost and profit booked on transactions still pending advice, per creation date key."""
     tables = SourceTables(spark, source_dir)
-    f = build_fact(tables)
-    pending = tables.txns.where(F.col("transactionstatus") == PENDING_ADVICE).select(F.col("id").alias("txn_key"))
-    return f.join(pending.distinct(), "txn_key", "left_semi").groupBy("date_txn_created_key").agg(
+    pending = tables.txns.where(F.col("transactionstatus") == PENDING_ADVICE).select("id")
+    # Fact rows never mix transactions, so those of the pending ones are built from their rows alone.
+    f = build_fact(tables, txns=having(tables.txns, "id", pending))
+    return f.groupBy("date_txn_created_key").agg(
         F.countDistinct("txn_key").alias("transactions"),
         _money_sum("total_revenue_before_vat", "revenue"),
         _money_sum("total_cost_before_vat", "cost"),

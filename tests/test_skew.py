@@ -185,6 +185,12 @@ def plan_of(rows) -> list[str]:
     return rows._jdf.queryExecution().executedPlan().toString().splitlines()
 
 
+def test_pending_transactions_are_chosen_where_they_are_read(splitting, data_root):
+    """The fact of a few pending transactions doesn't shuffle all others."""
+    plan = plan_of(reports.pending_advice_exposure(splitting, os.path.join(data_root, "sf0.001")))
+    assert not any("SortMergeJoin" in line and "LeftSemi" in line for line in plan)
+
+
 def test_fanout_counts_ledger_rows_by_their_digests(splitting, data_root):
     plan = plan_of(diagnostics.fanout_transactions(splitting, os.path.join(data_root, "sf0.001")))
     assert not any("Aggregate" in line and "transactionreference" in line for line in plan)
