@@ -124,13 +124,18 @@ class PartitionedFolder:
             self._fs.delete(self._path(f"{run}/{part}"), True)  # written by this very call
         return sorted(self._name(d) for d in days)
 
-    def replace_range(self, rows: DataFrame, first: int, last: int, run_id: str | None = None) -> list[str]:
-        """Replace the partitions from ``first`` to ``last`` by those of ``rows`` in this range; returns their names."""
+    def replace_range(self, rows: DataFrame, first: int, last: int, run_id: str | None = None,
+                      by_day: bool = False) -> list[str]:
+        """Replace the partitions from ``first`` to ``last`` by those of ``rows`` in this range; returns their names.
+
+        ``by_day`` says the same of the rows as in ``replace``.
+        """
         self.recover()
         current = self.read()
         check_no_drift(current.schema, rows.schema)
         run = self._new_run(run_id)
-        self._write(self._gathered(rows.where(F.col(self.column).between(first, last))), run)
+        rows = rows.where(F.col(self.column).between(first, last))
+        self._write(rows if by_day else self._gathered(rows), run)
         values = {name: name.partition("=")[2] for name in self.partitions()}
         old = [name for name, value in values.items() if value.isdigit() and first <= int(value) <= last]
         self._switch(run, current.schema, old)

@@ -181,4 +181,4 @@ def rebuild_period(tables: SourceTables, fact: PartitionedFolder, first_day: int
     txns = tables.txns.where(F.to_date("transaction_createdat_local").between(F.lit(begin), F.lit(end)))
     run_id = new_run_id()
     rows = fact_rows(tables, run_ts, run_id, txns=txns)
-    return fact.replace_range(rows, first_day, last_day, run_id)
+    return fact.replace_range(rows, first_day, last_day, run_id, by_day=True)

@@ -130,3 +130,11 @@ def test_period_is_rebuilt_alone(spark, data_root):
     assert got.count() and not got.where("loaddate <> TIMESTAMP_NTZ '2026-03-02 03:00:00'").count()
     with pytest.raises(ValueError, match="after its end"):
         corrections.rebuild_period(tables, fact, 20250701, 20250601)
+
+
+def test_rebuilt_period_is_written_from_where_its_rows_lie(spark, data_root, monkeypatch):
+    """The rows of a fact build come by day already and need no further shuffle."""
+    tables = require_sources(spark, os.path.join(data_root, "sf0.001"))
+    fact = built(spark, tables)
+    monkeypatch.setattr(PartitionedFolder, "_gathered", lambda self, rows: pytest.fail("shuffled by day again"))
+    assert corrections.rebuild_period(tables, fact, 20250601, 20250731)
